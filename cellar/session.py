@@ -1,12 +1,14 @@
 """Session helpers: where to cut lineage and where scratch tables live.
 
-The library never picks a machine-local folder. It reads the shared folder
-the cluster names in ``spark.checkpoint.dir`` (or the one set on the
-SparkContext) and fails clearly when none is configured.
+On a cluster the library never picks a machine-local folder. It reads the
+shared folder the cluster names in ``spark.checkpoint.dir`` (or the one set
+on the SparkContext) and fails clearly when none is configured. Only a
+``local[...]`` session without a setting gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own
+        # temporary folder is reachable by every (local) executor.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cellar-checkpoints-"))
+        return sc.getCheckpointDir()
     raise NoCheckpointDir(
         "set spark.checkpoint.dir to a folder every executor can reach; "
         "it holds materialised intermediate results and scratch warehouses")
