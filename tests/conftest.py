@@ -53,6 +53,14 @@ def sf0001():
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables beside the test data")
+    return path
+
+
 def duck(source_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in SOURCE_TABLES:
