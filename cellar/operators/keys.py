@@ -28,8 +28,17 @@ def number_rows(df: DataFrame, order_by: list, name: str, start: int = 1,
     unspecified order, which is only observable when they differ elsewhere.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (df.orderBy(*order_cols)
-              .withColumn(_PID, F.spark_partition_id())
+    return number_rows_any_order(df.orderBy(*order_cols), name, start, dtype)
+
+
+def number_rows_any_order(df: DataFrame, name: str, start: int = 1,
+                          dtype: str = "long") -> DataFrame:
+    """Distinct numbers start..start+N-1 following the current partition order.
+
+    Each row is tagged with its partition and position, the tagged rows are
+    materialised, and partition offsets come from a one-row-per-partition count.
+    """
+    tagged = (df.withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     tagged = materialize(tagged)
@@ -37,9 +46,9 @@ def number_rows(df: DataFrame, order_by: list, name: str, start: int = 1,
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_START))
-    numbered = tagged.join(F.broadcast(offsets), _PID)
     key = (F.col(_START) + F.col(_POS) + F.lit(start)).cast(dtype)
-    return numbered.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    return tagged.join(F.broadcast(offsets), _PID).select(
+        key.alias(name), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def rank_keys(df: DataFrame, natural_key: list[str], name: str,

@@ -113,6 +113,24 @@ class Warehouse:
             .alias(f.name) for f in current.schema.fields])
         return self.append(aligned, name)
 
+    def overwrite_partitions(self, df: DataFrame, name: str) -> int:
+        """Replace only the partitions that ``df`` has rows for (dynamic overwrite).
+
+        ``df`` must not read the table itself; materialise it first if it does.
+        """
+        target_cols = self.read(name).columns
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        observed = df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            observed.write.mode("overwrite").insertInto(self.qualified(name))
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return int(obs.get["rows"])
+
     def drop(self, name: str) -> None:
         """Remove the table from the catalog; its folders stay as history."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
