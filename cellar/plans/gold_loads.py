@@ -267,13 +267,13 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
     """
     done = warehouse.read_or_none(PROGRESS_TABLE)
     last = done.agg(F.max(BATCH)).first()[0] if done is not None else None
-    pending = rows if last is None else rows.where(F.col(BATCH) > F.lit(last))
+    pending = rows if last is None else rows.where(F.col(BATCH) > P.timestamp_lit(last))
     if max_batches is not None:
         cutoff = (pending.select(BATCH).distinct().orderBy(BATCH).limit(max_batches)
                   .agg(F.max(BATCH)).first()[0])
         if cutoff is None:
             return warehouse.read_or_none(table)
-        pending = pending.where(F.col(BATCH) <= F.lit(cutoff))
+        pending = pending.where(F.col(BATCH) <= P.timestamp_lit(cutoff))
     mark = high_water_mark(warehouse.read_or_none(table), "transactiondate")
     marks = materialize(batch_marks(pending, start_mark=mark))
     if marks.limit(1).count() == 0:
