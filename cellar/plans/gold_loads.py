@@ -16,7 +16,7 @@ from cellar.operators.cleaning import conform_schema
 from cellar.operators.keys import number_rows
 from cellar.operators.load_log import (COMPLETED, LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, RunClock,
                                        run_load)
-from cellar.operators.loads import exclude_latest_period, high_water_mark, truncate_load
+from cellar.operators.loads import exclude_latest_period, high_water_mark
 from cellar.plans import sql_text as S
 from cellar.plans import tables as TB
 from cellar.plans.silver import SILVER_TSE_SQL, cleaned
@@ -50,11 +50,16 @@ def geography_dimension(source: DataFrame) -> DataFrame:
 
 def gold_geography_reload(spark: SparkSession, source_dir: str,
                           warehouse: Warehouse | None = None,
-                          clock: RunClock | None = None) -> DataFrame:
+                          clock: RunClock | None = None,
+                          continue_on_error: bool = False) -> DataFrame:
     """Fully reload the geography dimension with fresh keys, and log the load."""
     warehouse, clock = _setup(spark, warehouse, clock)
-    dim = geography_dimension(cleaned(spark, source_dir, "geography_master"))
-    truncate_load(warehouse, "geography", dim, clock)
+
+    def load():
+        dim = geography_dimension(cleaned(spark, source_dir, "geography_master"))
+        return warehouse.replace(dim, "geography")
+
+    run_load(warehouse, "geography", load, clock, continue_on_error)
     return warehouse.read("geography")
 
 
@@ -74,9 +79,13 @@ def gold_tse_reload(spark: SparkSession, source_dir: str, warehouse: Warehouse |
                     clock: RunClock | None = None) -> DataFrame:
     """Fully reload the sales executive dimension, keyed in territory-code order."""
     warehouse, clock = _setup(spark, warehouse, clock)
-    src = cleaned(spark, source_dir, "sales_org_tse")
-    dim = number_rows(src, ["tse_territory_code"], "sales_org_tse_key", dtype="int")
-    truncate_load(warehouse, "sales_org_tse", dim, clock)
+
+    def load():
+        src = cleaned(spark, source_dir, "sales_org_tse")
+        dim = number_rows(src, ["tse_territory_code"], "sales_org_tse_key", dtype="int")
+        return warehouse.replace(dim, "sales_org_tse")
+
+    run_load(warehouse, "sales_org_tse", load, clock)
     return warehouse.read("sales_org_tse")
 
 
@@ -159,9 +168,9 @@ def gold_customer_create(spark: SparkSession, source_dir: str,
                          clock: RunClock | None = None) -> DataFrame:
     """Create the customer dimension: one current row per code, keys and audit columns."""
     warehouse, clock = _setup(spark, warehouse, clock)
-    kept, rejected = current_customers(cleaned(spark, source_dir, "customer_master"))
 
     def load():
+        kept, rejected = current_customers(cleaned(spark, source_dir, "customer_master"))
         warehouse.recreate(rejected, "customer_rejects")
         return warehouse.recreate(customer_dimension(kept, clock), "customer")
 
@@ -212,9 +221,12 @@ def gold_company_initial_load(spark: SparkSession, source_dir: str,
                               clock: RunClock | None = None) -> DataFrame:
     """Load the company dimension from the first company extract."""
     warehouse, clock = _setup(spark, warehouse, clock)
-    rows = first_extract(cleaned(spark, source_dir, "company_master")).drop("extracted_at")
-    run_load(warehouse, "company",
-             lambda: warehouse.replace(company_dimension(rows, clock), "company"), clock)
+
+    def load():
+        rows = first_extract(cleaned(spark, source_dir, "company_master")).drop("extracted_at")
+        return warehouse.replace(company_dimension(rows, clock), "company")
+
+    run_load(warehouse, "company", load, clock)
     return warehouse.read("company")
 
 
@@ -229,10 +241,10 @@ def gold_plan_delete_load(spark: SparkSession, source_dir: str,
                           clock: RunClock | None = None) -> DataFrame:
     """Reload the plan fact without its latest planned month, keyed 1..N."""
     warehouse, clock = _setup(spark, warehouse, clock)
-    plan = cleaned(spark, source_dir, "sales_plan").select(*PLAN_COLUMNS)
     order = [F.col(c).asc_nulls_first() for c in PLAN_COLUMNS]
 
     def load():
+        plan = cleaned(spark, source_dir, "sales_plan").select(*PLAN_COLUMNS)
         rows = exclude_latest_period(plan, "mon")
         keyed = number_rows(rows, order, "primary_sales_plan_aop_key", dtype="int")
         return warehouse.replace(keyed, "sales_plan")
