@@ -22,7 +22,10 @@ FACT = "fact"
 
 @dataclass(frozen=True)
 class Derived:
-    """A column computed from a source column, added at the end; the source is dropped."""
+    """A column computed from a source column and added at the end.
+
+    The source column is dropped unless ``keep_source`` is set.
+    """
 
     source: str
     target: str
@@ -99,23 +102,27 @@ def clean(df: DataFrame, spec: TableSpec, kind: str | None = None) -> DataFrame:
     kind = (kind or spec.kind).lower()
     integer_default(kind)  # validates the kind
     df = rename_for(spec, df)
-    ints, bools = set(spec.ints), set(spec.bools)
-    dates, floats = set(spec.dates), set(spec.floats)
-    dropped = {d.source for d in spec.derived if not d.keep_source}
+    ints = {c.lower() for c in spec.ints}
+    bools = {c.lower() for c in spec.bools}
+    dates = {c.lower() for c in spec.dates}
+    floats = {c.lower() for c in spec.floats}
+    dropped = {d.source.lower() for d in spec.derived if not d.keep_source}
+    overrides = {k.lower(): v for k, v in spec.defaults.items()}
     exprs = []
     for f in df.schema.fields:
         name = f.name
-        if name in dropped:
+        low = name.lower()
+        if low in dropped:
             continue
         c = F.col(f"`{name}`")
-        override = spec.defaults.get(name)
-        if name in ints:
+        override = overrides.get(low)
+        if low in ints:
             e = _fill(P.parse_int(c), T.IntegerType(), kind, override)
-        elif name in bools:
+        elif low in bools:
             e = P.parse_bool(c)
-        elif name in dates:
+        elif low in dates:
             e = _fill(P.parse_day_first_date(c), T.DateType(), kind, override)
-        elif name in floats:
+        elif low in floats:
             e = P.parse_float(c)
         elif isinstance(f.dataType, T.StringType):
             e = _fill(c, T.StringType(), kind, override)
@@ -137,8 +144,8 @@ def clean(df: DataFrame, spec: TableSpec, kind: str | None = None) -> DataFrame:
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Impose declared names and types by position.
 
-    Fails when the column counts differ. Values are cast with ``try_cast``
-    semantics replaced by a strict check: a value that does not fit raises.
+    Fails when the column counts differ. Casts follow the session's rules, so
+    with ANSI mode a value that does not fit the declared type raises.
     """
     if len(df.columns) != len(schema.fields):
         raise ValueError(

@@ -16,6 +16,7 @@ from cellar.functions import parsing as P
 from cellar.operators.topk import top_k
 from cellar.plans import sql_text as S
 from cellar.plans.silver import cleaned
+from cellar.plans.tables import read_source
 
 def sentinel():
     """The cleaned "unknown date" as a literal column."""
@@ -408,7 +409,7 @@ GROUP BY 1, 2, 3, 4, 5
 
 def customer_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer codes held in two or more differing versions, with the names involved."""
-    cm = spark.read.parquet(f"{source_dir.rstrip('/')}/customer_master.parquet")
+    cm = read_source(spark, source_dir, "customer_master")
     body = [c for c in cm.columns if c != "extracted_at"]
     versions = cm.groupBy(*body).agg(F.min("extracted_at").alias("lo"),
                                      F.max("extracted_at").alias("hi"))
@@ -435,7 +436,7 @@ FROM v GROUP BY "CustomerCode" HAVING count(*) >= 2
 
 def product_duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:
     """SKUs listed more than once in the product master, with states and item names."""
-    p = spark.read.parquet(f"{source_dir.rstrip('/')}/product_master.parquet")
+    p = read_source(spark, source_dir, "product_master")
     sku = F.trim(F.col("skucode"))
     out = (p.where(~P.is_missing_text("skucode"))
            .groupBy(sku.alias("skucode"))

@@ -98,6 +98,12 @@ SPECS = {s.name: s for s in (
     SALES_ORG_TSE, ACTIVATION_MAPPING)}
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A landed source table stored as Parquet under ``source_dir``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+def read_source(spark: SparkSession, source, name: str) -> DataFrame:
+    """A landed source table.
+
+    ``source`` is either a folder holding ``<name>.parquet`` extracts or a
+    warehouse whose bronze layer holds the landed snapshot of ``name``.
+    """
+    if hasattr(source, "read_bronze"):
+        return source.read_bronze(name)
+    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")

@@ -46,6 +46,10 @@ class Warehouse:
     def read_or_none(self, name: str) -> DataFrame | None:
         return self.read(name) if self.exists(name) else None
 
+    def read_bronze(self, source: str) -> DataFrame:
+        """The landed raw snapshot of a source table."""
+        return self.read(f"bronze_{source}")
+
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
 
