@@ -454,3 +454,39 @@ SELECT trim(skucode) AS skucode, CAST(count(*) AS BIGINT) AS listings,
 FROM product_master WHERE skucode IS NOT NULL AND skucode <> 'NULL'
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+# -- promotions -------------------------------------------------------------------------
+
+def promotion_window_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases each retailer bought inside each active promotion's validity window."""
+    from cellar.operators.windows import window_totals
+    from cellar.plans.gold_loads import activation_mapping_rows
+    mapping = (activation_mapping_rows(spark, source_dir)
+               .where((F.col("is_active") == 1) & (F.col("effective_from") != sentinel()))
+               .select("promotion_code", "retailer_code", "effective_from", "effective_to")
+               .distinct())
+    daily = dated_actuals(spark, source_dir).groupBy("customercode", "transactiondate").agg(
+        F.count(F.lit(1)).alias("promo_lines"), F.sum("volumeactualcase").alias("promo_cases"))
+    return window_totals(daily, "customercode", "transactiondate", ["promo_lines", "promo_cases"],
+                         mapping, "retailer_code", "effective_from", "effective_to")
+
+
+def _promotion_sql() -> str:
+    from cellar.plans.gold_loads import ACTIVATION_MAPPING_CLEAN_SQL
+    return f"""
+WITH m AS (SELECT DISTINCT promotion_code, retailer_code, effective_from, effective_to
+           FROM ({ACTIVATION_MAPPING_CLEAN_SQL})
+           WHERE is_active = 1 AND effective_from <> DATE '2999-12-31'),
+a AS ({S.ACTUALS_CLEAN})
+SELECT m.promotion_code, m.retailer_code, m.effective_from, m.effective_to,
+       CAST(count(a.customercode) AS BIGINT) AS promo_lines,
+       CAST(COALESCE(sum(a.volumeactualcase), 0) AS BIGINT) AS promo_cases
+FROM m LEFT JOIN a ON a.customercode = m.retailer_code
+  AND a.transactiondate <> DATE '2999-12-31'
+  AND a.transactiondate BETWEEN m.effective_from AND m.effective_to
+GROUP BY 1, 2, 3, 4
+"""
+
+
+PROMOTION_WINDOW_VOLUME_SQL = _promotion_sql()

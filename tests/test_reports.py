@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cellar.plans import reports as R
 from conftest import assert_matches_sql
@@ -33,3 +34,25 @@ def test_report_matches_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_promotion_window_volume(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_matches_sql(R.promotion_window_volume(spark, d), d, R.PROMOTION_WINDOW_VOLUME_SQL)
+
+
+def test_window_totals_hand_case(spark):
+    from cellar.operators.windows import window_totals
+    daily = spark.createDataFrame(
+        [("A", "2023-01-01", 1, 10), ("A", "2023-01-05", 2, 20), ("A", "2023-01-09", 4, 40),
+         ("B", "2023-01-05", 8, 80)], "k string, d string, n long, c long"
+    ).withColumn("d", F.to_date("d"))
+    windows = spark.createDataFrame(
+        [("A", "2023-01-02", "2023-01-09"), ("A", "2023-01-05", "2023-01-05"),
+         ("A", "2023-01-09", "2023-01-01"), ("B", "2023-01-01", "2999-12-31"),
+         ("C", "2023-01-01", "2023-12-31")], "k string, s string, e string"
+    ).withColumn("s", F.to_date("s")).withColumn("e", F.to_date("e"))
+    got = sorted(tuple(r) for r in window_totals(daily, "k", "d", ["n", "c"], windows, "k", "s", "e")
+                 .select("k", F.col("s").cast("string"), "n", "c").collect())
+    assert got == [("A", "2023-01-02", 6, 60), ("A", "2023-01-05", 2, 20), ("A", "2023-01-09", 0, 0),
+                   ("B", "2023-01-01", 8, 80), ("C", "2023-01-01", 0, 0)]
