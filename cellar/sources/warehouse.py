@@ -125,12 +125,17 @@ class Warehouse:
         target_cols = self.read(name).columns
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         observed = df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The setting must reach the session that runs the write, which for a
+        # streaming micro-batch is a clone of the warehouse's session.
+        session = df.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
-            observed.write.mode("overwrite").insertInto(self.qualified(name))
+            (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .insertInto(self.qualified(name)))
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            session.conf.set(key, previous)
         self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(obs.get["rows"])
