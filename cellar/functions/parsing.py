@@ -63,8 +63,10 @@ def parse_int(c: Column | str) -> Column:
     outside the 32-bit range give NULL.
     """
     t = F.trim(_col(c).cast("string"))
-    whole = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
-    return F.when(t.rlike(INTEGER_TEXT), whole.try_cast("int"))
+    # One match both validates the text and captures its whole part; a
+    # non-matching value yields empty text, which casts to NULL.
+    whole = F.regexp_extract(t, r"^(-?[0-9]+)(\.[0-9]+)?$", 1)
+    return whole.try_cast("int")
 
 
 def parse_float(c: Column | str) -> Column:

@@ -38,14 +38,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once into reliable checkpoint files and cut its lineage.
+    """Evaluate ``df`` once into Parquet under the shared checkpoint folder and read it back.
 
     Used where a plan must not be re-evaluated with different results, such as
-    sampled range boundaries behind key numbering. Survives executor loss,
-    unlike a local checkpoint.
+    sampled range boundaries behind key numbering. The copy survives executor
+    loss, unlike a local checkpoint, and is written in one columnar pass
+    (``Dataset.checkpoint`` would compute the plan twice and serialise rows
+    one by one).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
