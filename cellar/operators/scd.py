@@ -43,7 +43,7 @@ def accept_source(rows: DataFrame, key: list[str], missing_key: Column | None =
     Identical rows collapse to one. Rows matching ``missing_key`` are rejected,
     as are all rows of a key that still has two different rows.
     """
-    rejected_missing = rows.where(missing_key) if missing_key is not None else rows.limit(0)
+    rejected_missing = rows.where(missing_key) if missing_key is not None else rows.where(F.lit(False))
     usable = rows.where(~missing_key) if missing_key is not None else rows
     distinct = usable.distinct()
     w = Window.partitionBy(*key)

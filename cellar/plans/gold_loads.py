@@ -210,7 +210,7 @@ def unique_by_key(rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame
 def company_dimension(rows: DataFrame, clock: RunClock) -> DataFrame:
     """Keyed company rows with audit columns; fails when a code has two versions."""
     kept, conflicts = unique_by_key(rows, ["companycode"])
-    if conflicts.limit(1).count():
+    if not conflicts.isEmpty():
         raise ConflictingVersions("a company code has two different rows in one extract")
     keyed = number_rows(kept, ["companycode"], "company_master_key", dtype="int")
     return audit_columns(keyed, clock)
@@ -288,7 +288,7 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
         pending = pending.where(F.col(BATCH) <= P.timestamp_lit(cutoff))
     mark = high_water_mark(warehouse.read_or_none(table), "transactiondate")
     marks = materialize(batch_marks(pending, start_mark=mark))
-    if marks.limit(1).count() == 0:
+    if marks.isEmpty():
         return warehouse.read_or_none(table)
     start = clock.now()
     appended = apply_batches(pending, marks)
@@ -321,7 +321,7 @@ def actuals_batch_replay(spark: SparkSession, source_dir: str,
     warehouse, clock = _setup(spark, warehouse, clock)
     rows = cleaned(spark, source_dir, "sales_actuals")
     out = replay_batches(warehouse, rows, clock, max_batches)
-    return out if out is not None else rows.limit(0)
+    return out if out is not None else rows.where(F.lit(False))
 
 
 _REPLAY_SQL_BODY = f"""
