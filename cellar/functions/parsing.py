@@ -119,6 +119,11 @@ def timestamp_lit(ts: _dt.datetime | None) -> Column:
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def format_date(c: Column | str) -> Column:
+    """A date rendered as ``yyyy-MM-dd`` text."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
 def first_of_month(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 

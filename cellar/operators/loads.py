@@ -38,6 +38,34 @@ def exclude_latest_period(source: DataFrame, period: str) -> DataFrame:
     return source.where(F.col(period) != F.lit(latest))
 
 
+def first_row_value(df: DataFrame, column: str, order_by: list):
+    """The value of ``column`` in the first row under an explicit order (None if empty)."""
+    row = df.select(column).orderBy(*order_by).limit(1).collect()
+    return row[0][0] if row else None
+
+
+def exclude_latest_grain(source: DataFrame, period: str, grain: list[str],
+                         order_by: list | None = None) -> DataFrame:
+    """Drop rows in the latest period whose grain values equal those of the first row.
+
+    The first row is taken under ``order_by`` (default: the grain columns),
+    so the result does not depend on how the data is partitioned. A row is
+    kept when its period differs from the latest or any grain value differs.
+    """
+    latest = latest_period(source, period)
+    if latest is None:
+        return source
+    in_latest = source.where(F.col(period) == F.lit(latest))
+    order = order_by or grain
+    first = in_latest.select(*grain).orderBy(*order).limit(1).collect()
+    if not first:
+        return source
+    keep = F.col(period) != F.lit(latest)
+    for g, v in zip(grain, first[0]):
+        keep = keep | ~F.col(g).eqNullSafe(F.lit(v))
+    return source.where(keep)
+
+
 def delete_load(warehouse: Warehouse, table: str, source: DataFrame, period: str,
                 clock: RunClock, log_name: str | None = None):
     """Replace the target with the source minus its latest period."""

@@ -96,6 +96,19 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: list[str], tracke
     return kept.unionByName(inserted.select(*target.columns))
 
 
+def match_on_text_keys(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Inner-join two sides after casting both sides' key columns to text.
+
+    Pairs rows whose keys are typed differently (an integer code on one side,
+    its text on the other). Output keys are text.
+    """
+    l_keys = left.select(*[F.col(k).cast("string").alias(k) if k in key else F.col(f"`{k}`")
+                           for k in left.columns])
+    r_keys = right.select(*[F.col(k).cast("string").alias(k) if k in key else F.col(f"`{k}`")
+                            for k in right.columns])
+    return l_keys.join(r_keys, key, "inner")
+
+
 def change_events(target: DataFrame, source: DataFrame, key: list[str], tracked: list[str],
                   key_col: str, table_name: str, null_safe: bool = True) -> DataFrame:
     """One event per matched key whose tracked columns differ, before merging.

@@ -37,6 +37,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return normalize_columns(df)
 
 
+def read_path(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """A stored table read by path in any Spark file format."""
+    return spark.read.format(fmt).options(**options).load(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
