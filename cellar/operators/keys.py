@@ -25,17 +25,18 @@ SMALL_INPUT = 200_000
 
 
 def number_rows(df: DataFrame, order_by: list, name: str, start: int = 1,
-                dtype: str = "long", small: int = SMALL_INPUT) -> DataFrame:
+                dtype: str = "long", small: int = SMALL_INPUT,
+                rows: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order_by`` order, with no gaps.
 
     Rows that tie on every ordering column receive consecutive numbers in an
     unspecified order, which is only observable when they differ elsewhere.
     An input whose measured row count is at most ``small`` is numbered by a
     window in one task; anything larger is sorted in parallel and numbered
-    by partition offsets.
+    by partition offsets. ``rows`` passes an already measured row count.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if df.count() <= small:
+    if (df.count() if rows is None else rows) <= small:
         w = Window.orderBy(*order_cols)
         key = (F.row_number().over(w) + F.lit(start - 1)).cast(dtype)
         return df.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])
@@ -63,10 +64,16 @@ def number_rows_any_order(df: DataFrame, name: str, start: int = 1,
 
 
 def rank_keys(df: DataFrame, natural_key: list[str], name: str,
-              dtype: str = "int") -> DataFrame:
-    """One row per distinct natural key with its rank 1..N in ascending order."""
+              dtype: str = "int", with_count: bool = False):
+    """One row per distinct natural key with its rank 1..N in ascending order.
+
+    With ``with_count`` the number of keys is returned as well, as
+    ``(keys, count)``, so callers need not count again.
+    """
     distinct = df.select(*natural_key).distinct()
-    return number_rows(distinct, natural_key, name, dtype=dtype)
+    n = distinct.count()
+    keys = number_rows(distinct, natural_key, name, dtype=dtype, rows=n)
+    return (keys, n) if with_count else keys
 
 
 def assign_keys(df: DataFrame, natural_key: list[str], name: str,
