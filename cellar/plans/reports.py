@@ -490,3 +490,38 @@ GROUP BY 1, 2, 3, 4
 
 
 PROMOTION_WINDOW_VOLUME_SQL = _promotion_sql()
+
+
+# -- plan revisions -----------------------------------------------------------------------
+
+def plan_revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each plan export changed the planned quantity of a state, SKU and month.
+
+    Per (statecode, skucode, mon) and export time: the quantity that export
+    plans (sum of its non-NULL quantities, NULL if it has none), the previous
+    export's quantity and the change between them (NULL for the first export
+    or when either side is NULL).
+    """
+    plan = cleaned(spark, source_dir, "sales_plan").where(
+        (F.col("mon") != sentinel()) & (F.col("skucode") != 0))
+    per_export = plan.groupBy("statecode", "skucode", "mon", "extracted_at").agg(
+        F.sum("planqty").cast("double").alias("planqty"))
+    # Each (state, SKU, month) holds one row per export: small ordered groups.
+    w = Window.partitionBy("statecode", "skucode", "mon").orderBy("extracted_at")
+    prev = F.lag("planqty").over(w)
+    return per_export.select(
+        "statecode", "skucode", "mon", "extracted_at", "planqty",
+        F.lag("extracted_at").over(w).alias("previous_extracted_at"),
+        prev.alias("previous_planqty"), (F.col("planqty") - prev).alias("change"))
+
+
+PLAN_REVISION_CHANGES_SQL = f"""
+WITH p AS ({S.PLAN_CLEAN}),
+e AS (SELECT statecode, skucode, mon, extracted_at, CAST(sum(planqty) AS DOUBLE) AS planqty FROM p
+      WHERE mon <> DATE '2999-12-31' AND skucode <> 0 GROUP BY ALL)
+SELECT statecode, skucode, mon, extracted_at, planqty,
+       lag(extracted_at) OVER w AS previous_extracted_at,
+       lag(planqty) OVER w AS previous_planqty,
+       planqty - lag(planqty) OVER w AS change
+FROM e WINDOW w AS (PARTITION BY statecode, skucode, mon ORDER BY extracted_at)
+"""

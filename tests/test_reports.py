@@ -56,3 +56,8 @@ def test_window_totals_hand_case(spark):
                  .select("k", F.col("s").cast("string"), "n", "c").collect())
     assert got == [("A", "2023-01-02", 6, 60), ("A", "2023-01-05", 2, 20), ("A", "2023-01-09", 0, 0),
                    ("B", "2023-01-01", 8, 80), ("C", "2023-01-01", 0, 0)]
+
+
+def test_plan_revision_changes(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_matches_sql(R.plan_revision_changes(spark, d), d, R.PLAN_REVISION_CHANGES_SQL)
