@@ -19,11 +19,11 @@ windows and joins over the whole tables and the models fit on the cluster.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +31,22 @@ from cellar.functions import parsing as P
 from cellar.plans import outlets
 from cellar.plans.reports import dated_actuals
 from cellar.plans.silver import cleaned
+from cellar.session import scratch_path
 
 HORIZONS = (1, 2, 3)
+
+
+def detached(spark: SparkSession, model, loader):
+    """The fitted model saved under the shared checkpoint folder and loaded back.
+
+    A freshly fitted model keeps its training summary, which refers back to
+    the session; scoring with such a model can fail to serialise its tasks in
+    a session that has run observed writes. The reloaded model carries only
+    its parameters.
+    """
+    path = scratch_path(spark, "model")
+    model.write().save(path)
+    return loader.load(path)
 SERIES = ["statecode", "skucode"]
 
 
@@ -98,8 +112,9 @@ def forecast_volume(series: DataFrame, plan: DataFrame, last_origin: int | None
     for h in horizons:
         ex = _examples(series, plan, h)
         train = ex.where(F.col("m") <= last_origin)
-        model = LinearRegression(featuresCol="features", labelCol="label",
-                                 regParam=0.01).fit(assembler.transform(train))
+        model = detached(series.sparkSession, LinearRegression(featuresCol="features", labelCol="label",
+                                          regParam=0.01).fit(assembler.transform(train)),
+                         LinearRegressionModel)
         live = ex.where(F.col("origin") == last_origin)
         scored = model.transform(assembler.transform(live))
         outputs.append(scored.select(
@@ -163,7 +178,7 @@ def closure_risk(examples: DataFrame, score_at=None) -> DataFrame:
     train = (examples.where(is_open & F.col("next_status").isNotNull()
                             & (F.col("next_snapshot") <= stamp))
              .withColumn("label", F.col("next_status").isin(*AT_RISK).cast("double")))
-    model = _closure_pipeline().fit(train)
+    model = detached(examples.sparkSession, _closure_pipeline().fit(train), PipelineModel)
     live = examples.where(is_open & (F.col(outlets.SNAPSHOT) == stamp))
     scored = model.transform(live)
     return scored.select(outlets.KEY, "outlet_status", F.col(outlets.SNAPSHOT).alias("scored_at"),
