@@ -25,7 +25,7 @@ SMALL_INPUT = 200_000
 
 
 def number_rows(df: DataFrame, order_by: list, name: str, start: int = 1,
-                dtype: str = "long", small: int = SMALL_INPUT,
+                dtype: str = "long", small: int | None = None,
                 rows: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order_by`` order, with no gaps.
 
@@ -36,6 +36,7 @@ def number_rows(df: DataFrame, order_by: list, name: str, start: int = 1,
     by partition offsets. ``rows`` passes an already measured row count.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    small = SMALL_INPUT if small is None else small
     if (df.count() if rows is None else rows) <= small:
         w = Window.orderBy(*order_cols)
         key = (F.row_number().over(w) + F.lit(start - 1)).cast(dtype)
