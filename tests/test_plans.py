@@ -43,7 +43,8 @@ def test_fact_build_is_broadcast_joined(spark, sf0001, monkeypatch):
     for node in PYTHON_NODES:
         assert node not in plan
     # The numbered fact is read back from its materialised copy, not re-sorted.
-    assert "cellar-materialized" in plan
+    assert "ReadSchema: struct<__cellar_pid" in plan
+    assert "RangePartitioning" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf0001):
