@@ -1,6 +1,6 @@
 """DuckDB expressions that restate the cleaning rules, for independent checks.
 
-The reference SQL beside each job is built from these fragments so that a
+The DuckDB SQL beside each job is built from these fragments so that a
 rule (for example "an integer is an optional minus, digits and an optional
 fraction") is written once for the checks as well.
 """
