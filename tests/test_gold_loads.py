@@ -62,3 +62,14 @@ def test_batch_replay_resumes_without_repeating(spark, sf0001):
     assert read_log(wh).count() == batches
     logged = read_log(wh).agg(F.sum("records_processed")).first()[0]
     assert logged == final.count()
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_load_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_customer_and_company_on_odd_rows(spark, odd_dir):
+    out = G.gold_customer_create(spark, odd_dir, clock=RunClock(stamp=T0, user="etl"))
+    assert_matches_sql(out.drop("created_at", "created_by", "updated_at"), odd_dir,
+                       G.CUSTOMER_DIMENSION_SQL)
