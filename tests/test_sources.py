@@ -76,3 +76,15 @@ def test_slices_cover_every_row_once(spark, sf001):
     # Bounds outside the data still lose nothing.
     preds = jdbc.slice_predicates("extracted_at", [dt.datetime(2000, 1, 1), dt.datetime(2030, 1, 1)])
     assert sum(raw.where(p).count() for p in preds) == raw.count()
+
+
+def test_land_csv_file(spark, sf0001):
+    from cellar.plans.tables import read_source
+    tse = read_source(spark, sf0001, "sales_org_tse")
+    path = scratch_path(spark, "tse-file")
+    write_csv(tse, path)
+    wh = Warehouse.fresh(spark)
+    name, rows, cols = landing.land_csv_file(wh, path, "sales_org_tse")
+    assert (name, rows) == ("sales_org_tse", tse.count())
+    assert cols == tse.columns
+    assert wh.read("bronze_sales_org_tse").count() == rows
