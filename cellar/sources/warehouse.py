@@ -96,10 +96,20 @@ class Warehouse:
         target_cols = self.read(name).columns
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         observed = df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.format(self.fmt).mode("append").save(self.location(name))
+        writer = observed.write.format(self.fmt).mode("append")
+        parts = self.partition_columns(name)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.save(self.location(name))
+        if parts:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(obs.get["rows"])
 
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
+                if c.isPartition]
+
     def append_evolving(self, df: DataFrame, name: str) -> int:
         """Append rows that may bring new columns; older rows read NULL there."""
         if not self.exists(name):

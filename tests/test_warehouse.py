@@ -40,3 +40,12 @@ def test_partition_overwrite_touches_one_period(spark):
     wh.replace(df, "t", partition_by=["p"])
     wh.overwrite_partitions(spark.createDataFrame([(9, "a")], "v int, p string"), "t")
     assert sorted(tuple(r) for r in wh.read("t").collect()) == [(3, "b"), (9, "a")]
+
+
+def test_append_to_partitioned_table(spark):
+    wh = Warehouse.fresh(spark)
+    wh.replace(spark.createDataFrame([(1, "a")], "v int, p string"), "t", partition_by=["p"])
+    wh.append(spark.createDataFrame([(2, "b"), (3, "a")], "v int, p string"), "t")
+    assert wh.partition_columns("t") == ["p"]
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "a"), (2, "b"), (3, "a")]
+    assert wh.read("t").where("p = 'a'").count() == 2
