@@ -19,7 +19,7 @@ from cellar.operators.load_log import (COMPLETED, LOAD_LOG_SCHEMA, LOAD_LOG_TABL
 from cellar.operators.loads import exclude_latest_period, high_water_mark
 from cellar.plans import sql_text as S
 from cellar.plans import tables as TB
-from cellar.plans.silver import SILVER_TSE_SQL, cleaned
+from cellar.plans.silver import SILVER_CUSTOMER_SQL, SILVER_TSE_SQL, cleaned
 from cellar.session import materialize
 from cellar.sources.warehouse import Warehouse
 
@@ -357,15 +357,10 @@ FROM m LEFT JOIN d USING (extracted_at)
 """
 
 
-def _customer_clean_select() -> str:
-    from cellar.plans.silver import SILVER_CUSTOMER_SQL
-    return SILVER_CUSTOMER_SQL
-
-
 # The customer dimension without its audit columns: latest version per code,
 # codes with tied differing versions left out, keyed in code order.
 CUSTOMER_DIMENSION_SQL = f"""
-WITH c AS (SELECT DISTINCT * FROM ({_customer_clean_select()})),
+WITH c AS (SELECT DISTINCT * FROM ({SILVER_CUSTOMER_SQL})),
 l AS (SELECT *, max(extracted_at) OVER (PARTITION BY customercode) AS latest FROM c),
 v AS (SELECT * EXCLUDE (latest), count(*) OVER (PARTITION BY customercode) AS n
       FROM l WHERE extracted_at = latest)

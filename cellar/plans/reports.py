@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cellar.functions import parsing as P
 from cellar.operators.topk import top_k
+from cellar.operators.windows import window_totals
 from cellar.plans import sql_text as S
+from cellar.plans.gold_loads import ACTIVATION_MAPPING_CLEAN_SQL, activation_mapping_rows
 from cellar.plans.silver import cleaned
 from cellar.plans.tables import read_source
 
@@ -460,8 +462,6 @@ GROUP BY 1 HAVING count(*) >= 2
 
 def promotion_window_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cases each retailer bought inside each active promotion's validity window."""
-    from cellar.operators.windows import window_totals
-    from cellar.plans.gold_loads import activation_mapping_rows
     mapping = (activation_mapping_rows(spark, source_dir)
                .where((F.col("is_active") == 1) & (F.col("effective_from") != sentinel()))
                .select("promotion_code", "retailer_code", "effective_from", "effective_to")
@@ -472,9 +472,7 @@ def promotion_window_volume(spark: SparkSession, source_dir: str) -> DataFrame:
                          mapping, "retailer_code", "effective_from", "effective_to")
 
 
-def _promotion_sql() -> str:
-    from cellar.plans.gold_loads import ACTIVATION_MAPPING_CLEAN_SQL
-    return f"""
+PROMOTION_WINDOW_VOLUME_SQL = f"""
 WITH m AS (SELECT DISTINCT promotion_code, retailer_code, effective_from, effective_to
            FROM ({ACTIVATION_MAPPING_CLEAN_SQL})
            WHERE is_active = 1 AND effective_from <> DATE '2999-12-31'),
@@ -489,9 +487,6 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-PROMOTION_WINDOW_VOLUME_SQL = _promotion_sql()
-
-
 # -- plan revisions -----------------------------------------------------------------------
 
 def plan_revision_changes(spark: SparkSession, source_dir: str) -> DataFrame:
