@@ -1,3 +1,4 @@
+import datetime as dt
 
 
 from pyspark.sql import functions as F
@@ -47,3 +48,24 @@ def test_read_path_any_format(spark):
     path = scratch_path(spark, "json-read")
     spark.range(3).write.json(path)
     assert read_path(spark, path, "json").count() == 3
+
+
+def test_conform_schema_binds_by_position_and_checks_width(spark):
+    import pytest
+    from pyspark.sql import types as T
+    from cellar.operators.cleaning import conform_schema
+    schema = T.StructType([T.StructField("code", T.StringType()),
+                           T.StructField("effective_from", T.DateType())])
+    df = spark.createDataFrame([("P1", dt.date(2023, 1, 31))], "promo string, EffectiveFrom date")
+    out = conform_schema(df, schema)
+    assert out.columns == ["code", "effective_from"]
+    assert out.first() == ("P1", dt.date(2023, 1, 31))
+    with pytest.raises(ValueError):
+        conform_schema(df.withColumn("extra", F.lit(1)), schema)
+
+
+def test_assign_keys_gives_repeats_one_key(spark):
+    from cellar.operators.keys import assign_keys
+    df = spark.createDataFrame([("B", 1), ("A", 2), ("B", 3)], "code string, v int")
+    got = sorted(tuple(r) for r in assign_keys(df, ["code"], "k").collect())
+    assert got == [(1, "A", 2), (2, "B", 1), (2, "B", 3)]
