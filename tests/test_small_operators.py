@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from pyspark.sql import functions as F
 
 from cellar.functions.parsing import format_date
