@@ -88,3 +88,17 @@ def test_land_csv_file(spark, sf0001):
     assert (name, rows) == ("sales_org_tse", tse.count())
     assert cols == tse.columns
     assert wh.read("bronze_sales_org_tse").count() == rows
+
+
+def test_landing_new_batches_resumes_without_repeats(spark, sf0001):
+    from cellar.plans.tables import read_source
+    raw = read_source(spark, sf0001, "sales_actuals")
+    wh = Warehouse.fresh(spark)
+    cut1, cut2 = dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1)
+    wh.replace(raw.where(F.col("extracted_at") < cut1), "landing")
+    # A run that stopped after landing the batches up to cut2, then a full restart.
+    landing.land_new_batches(wh, "landing", raw.where(F.col("extracted_at") < cut2))
+    landing.land_new_batches(wh, "landing", raw)
+    again = landing.land_new_batches(wh, "landing", raw)
+    assert again.count() == 0
+    assert_same_bag(rows_of(wh.read("landing")), rows_of(raw))
