@@ -75,20 +75,37 @@ def _sign(docs: DataFrame, words: int, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, node binary, keys array<long>")
 
 
-def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(node, payload): each text's digest and its sorted distinct shingle hashes."""
+def _digest_filter(nodes: DataFrame) -> np.ndarray:
+    """Marks for the digests that are wanted, by their first three bytes.
+
+    A fixed two megabytes, however many digests there are. Others may share a
+    mark, so what passes still has to be joined.
+    """
+    mark = F.conv(F.hex(F.substring("node", 1, 3)), 16, 10).cast("long")
+    words = nodes.groupBy(F.shiftright(mark, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(conv(hex(substring(node, 3, 1)), 16, 10) as int) % 64)")).alias("bits"))
+    out = np.zeros(1 << 18, np.int64)
+    for word, bits in words.collect():
+        out[word] = bits
+    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _shingle_sets(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
+    """(node, payload): digest and sorted distinct shingle hashes of texts that pass the filter."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 texts = batch.column(0).slice(at, 512)
+                nodes = [hashlib.md5(t.encode()).digest() for t in texts.to_pylist()]
+                passed = [i for i, n in enumerate(nodes) if wanted[int.from_bytes(n[:3], "big")]]
                 payloads = []
-                for _, hashes, counts in shingle_hashes(texts, words):
+                for _, hashes, counts in shingle_hashes(texts.take(pa.array(passed, pa.int64())), words):
                     payloads += [np.unique(x).tobytes() for x in np.split(hashes, np.cumsum(counts)[:-1])]
-                nodes = [hashlib.md5(t.encode()).digest() for t in texts.to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes, pa.binary()), pa.array(payloads, pa.binary())], ["node", "payload"])
+                    [pa.array([nodes[i] for i in passed], pa.binary()), pa.array(payloads, pa.binary())],
+                    ["node", "payload"])
 
-    return docs.select("text").mapInArrow(sets, "node binary, payload binary")
+    return docs.where("text is not null").select("text").mapInArrow(sets, "node binary, payload binary")
 
 
 def similar_sets(payloads: list[bytes], threshold: float) -> np.ndarray:
@@ -119,15 +136,12 @@ def join_near_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     """
     signed = materialize(_sign(docs, words, prefix_length(threshold, target_recall)))
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("weight"), F.first("keys").alias("keys"))
+        F.count(F.lit(1)).alias("weight"), F.first("keys").alias("keys"))
     buckets = materialize(crowded_buckets(nodes))
     wanted = materialize(nodes.join(buckets.select("node").distinct(), "node"))
-    # The text comes from the row with the smallest id; the digest tells rows that repeat an id apart.
-    ids = wanted.select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").where("text is not null").alias("d").join(
-        ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
-    sets = _shingle_sets(texts, words).dropDuplicates(["node"])
-    items = wanted.drop("doc_id").join(sets, "node")
+    # Only the shingles of candidates move between tasks, never the texts.
+    sets = _shingle_sets(docs, words, _digest_filter(wanted)).dropDuplicates(["node"])
+    items = wanted.join(sets, "node")
     links = bucket_links(buckets, items, lambda p: similar_sets(p, threshold))
     return summarise(signed, links, "doc_id", "class_id")
 
