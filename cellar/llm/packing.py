@@ -143,7 +143,7 @@ class Schedule:
 
 
 def pack(docs: DataFrame, tokenizer_file: str, targets: dict[str | None, float] | None = None,
-         length: int = 1024, window: int = 1 << 20) -> DataFrame:
+         length: int = 1024, window: int = 1 << 20, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Pieces of documents with their place in sequences of ``length`` tokens.
 
     ``docs`` needs doc_id, source and text. ``targets`` gives each source's share
@@ -152,15 +152,17 @@ def pack(docs: DataFrame, tokenizer_file: str, targets: dict[str | None, float]
     name data sets, not single sites.
     """
     tokens = tokenize(docs, tokenizer_file)
-    parts = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
+    parts = materialize(tokens.groupBy("source", "part").agg(F.sum("n").alias("n")))
     totals = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.asc_nulls_last("source")).collect()
     order = {r.source: i for i, r in enumerate(totals)}
     shares = [r.n if targets is None else targets.get(r.source, 0.0) for r in totals]
     schedule = Schedule([r.n for r in totals], shares, window)
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    # One row per source and partition: sent to every task while it is small, so tokens stay put.
+    small = parts.count() <= broadcast_rows
     queued = tokens.alias("t").join(
-        bases.alias("b"), F.col("t.source").eqNullSafe(F.col("b.source")) & (F.col("t.part") == F.col("b.part"))
+        (F.broadcast(bases) if small else bases).alias("b"), F.col("t.source").eqNullSafe(F.col("b.source")) & (F.col("t.part") == F.col("b.part"))
     ).select("doc_id", "t.source", (F.col("base") + F.col("before")).alias("queue"), "ids")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
