@@ -23,11 +23,11 @@ UNKNOWN_DATE = _dt.date(2999, 12, 31)
 OPEN_END = _dt.datetime(9999, 12, 31)
 
 # An optional minus sign, digits, and optionally a point followed by digits.
-INTEGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Decimal text with an optional sign, fraction and exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exactly two-digit day, two-digit month and four-digit year.
-DAY_FIRST_DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_FIRST_DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DAY_FIRST_DATE_FORMAT = "dd-MM-yyyy"
 
 # Three-letter month abbreviations in calendar order (January is 1).
@@ -65,14 +65,18 @@ def parse_int(c: Column | str) -> Column:
     t = F.trim(_col(c).cast("string"))
     # One match both validates the text and captures its whole part; a
     # non-matching value yields empty text, which casts to NULL.
-    whole = F.regexp_extract(t, r"^(-?[0-9]+)(\.[0-9]+)?$", 1)
+    whole = F.regexp_extract(t, r"^(-?[0-9]+)(\.[0-9]+)?\z", 1)
     return whole.try_cast("int")
 
 
 def parse_float(c: Column | str) -> Column:
-    """Decimal text (optional sign and exponent) as a 32-bit float, else NULL."""
+    """Decimal text (optional sign and exponent) as a 32-bit float, else NULL.
+
+    Values beyond the range of a 32-bit float are NULL, not infinite.
+    """
     t = F.trim(_col(c).cast("string"))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("float"))
+    value = t.try_cast("float")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def parse_bool(c: Column | str) -> Column:

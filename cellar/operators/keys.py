@@ -20,27 +20,15 @@ _POS = "__cellar_pos"
 _START = "__cellar_start"
 
 
-# Inputs up to this many rows are numbered by a window in a single task.
-SMALL_INPUT = 200_000
-
-
 def number_rows(df: DataFrame, order_by: list, name: str, start: int = 1,
-                dtype: str = "long", small: int | None = None,
-                rows: int | None = None) -> DataFrame:
+                dtype: str = "long") -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order_by`` order, with no gaps.
 
     Rows that tie on every ordering column receive consecutive numbers in an
     unspecified order, which is only observable when they differ elsewhere.
-    An input whose measured row count is at most ``small`` is numbered by a
-    window in one task; anything larger is sorted in parallel and numbered
-    by partition offsets. ``rows`` passes an already measured row count.
+    Rows are sorted in parallel and numbered by partition offsets.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    small = SMALL_INPUT if small is None else small
-    if (df.count() if rows is None else rows) <= small:
-        w = Window.orderBy(*order_cols)
-        key = (F.row_number().over(w) + F.lit(start - 1)).cast(dtype)
-        return df.select(key.alias(name), *[F.col(f"`{c}`") for c in df.columns])
     return number_rows_any_order(df.orderBy(*order_cols), name, start, dtype)
 
 
@@ -72,9 +60,8 @@ def rank_keys(df: DataFrame, natural_key: list[str], name: str,
     ``(keys, count)``, so callers need not count again.
     """
     distinct = df.select(*natural_key).distinct()
-    n = distinct.count()
-    keys = number_rows(distinct, natural_key, name, dtype=dtype, rows=n)
-    return (keys, n) if with_count else keys
+    keys = number_rows(distinct, natural_key, name, dtype=dtype)
+    return (keys, keys.count()) if with_count else keys
 
 
 def assign_keys(df: DataFrame, natural_key: list[str], name: str,

@@ -120,7 +120,7 @@ def incremental_load(warehouse: Warehouse, table: str, source: DataFrame, date_c
     dated = source.where(~unknown)
     appended = dated if mark is None else dated.where(F.col(date_col) > F.lit(mark))
     if rejects_table:
-        warehouse.append(source.where(unknown), rejects_table)
+        warehouse.append_missing(source.where(unknown), rejects_table)
     run_load(warehouse, table, lambda: warehouse.append(appended, table), clock,
              log_name=log_name)
     return appended

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.functions import parsing as P
@@ -46,10 +46,11 @@ def accept_source(rows: DataFrame, key: list[str], missing_key: Column | None =
     rejected_missing = rows.where(missing_key) if missing_key is not None else rows.where(F.lit(False))
     usable = rows.where(~missing_key) if missing_key is not None else rows
     distinct = usable.distinct()
-    w = Window.partitionBy(*key)
-    tagged = distinct.withColumn("__versions", F.count(F.lit(1)).over(w))
-    accepted = tagged.where(F.col("__versions") == 1).drop("__versions")
-    conflicting = tagged.where(F.col("__versions") > 1).drop("__versions")
+    # Counts per key are summed before they move, so a key with many rows stays spread out.
+    several = distinct.groupBy(*key).count().where("count > 1")
+    same = [F.col(f"d.`{c}`").eqNullSafe(F.col(f"s.`{c}`")) for c in [*key]]
+    accepted = distinct.alias("d").join(several.alias("s"), same, "left_anti")
+    conflicting = distinct.alias("d").join(several.alias("s"), same, "left_semi")
     return accepted, rejected_missing.unionByName(conflicting)
 
 

@@ -32,6 +32,7 @@ from cellar.plans import outlets
 from cellar.plans.reports import dated_actuals
 from cellar.plans.silver import cleaned
 from cellar.session import scratch_path
+from cellar.session import materialize
 
 HORIZONS = (1, 2, 3)
 
@@ -98,6 +99,14 @@ def _examples(series: DataFrame, plan: DataFrame, h: int) -> DataFrame:
 FEATURES = ["lag0", "lag1", "lag2", "mean3", "lag12", "plan"]
 
 
+def with_quiet_series(series: DataFrame, last_origin: int, months: int = 12) -> DataFrame:
+    """``series`` with a row of 0 cases at ``last_origin`` for recent series that sold nothing then."""
+    recent = series.where(F.col("m").between(last_origin - months + 1, last_origin))
+    quiet = recent.groupBy(*SERIES).agg(F.max("m").alias("latest")).where(F.col("latest") < last_origin)
+    return series.unionByName(quiet.select(
+        *SERIES, F.lit(last_origin).cast("int").alias("m"), F.lit(0.0).alias("cases")))
+
+
 def forecast_volume(series: DataFrame, plan: DataFrame, last_origin: int | None = None,
                     horizons=HORIZONS) -> DataFrame:
     """Forecast cases for each series ``h`` months after ``last_origin`` (default: latest month).
@@ -107,6 +116,7 @@ def forecast_volume(series: DataFrame, plan: DataFrame, last_origin: int | None
     """
     if last_origin is None:
         last_origin = series.agg(F.max("m")).first()[0]
+    series = materialize(with_quiet_series(series, last_origin))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     outputs = []
     for h in horizons:

@@ -231,7 +231,7 @@ GROUP BY x.skucode, x.month, x.month_cases
 
 def returns_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly shipped and returned cases per plant, with the returned share."""
-    v = F.col("volumeactualcase")
+    v = F.col("volumeactualcase").cast("long")  # the smallest int has no positive counterpart
     out = dated_actuals(spark, source_dir).groupBy("plantcode", "month").agg(
         F.sum(F.when(v > 0, v).otherwise(0)).alias("shipped_cases"),
         F.sum(F.when(v < 0, -v).otherwise(0)).alias("returned_cases"),

@@ -49,11 +49,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
-    """Replace the data stored at ``path`` without a window where nothing is readable.
+    """Replace the data stored at ``path``; a failure leaves the old copy readable.
 
     The new copy is written beside the old one first. Only when that write has
     succeeded is the old copy moved aside (kept, not deleted) and the new copy
-    moved into place. A failed write leaves the old copy untouched. Returns
+    moved into place; between the two moves nothing is readable. A failed write leaves
+    the old copy untouched, and a failed second move puts it back. Returns
     the folder the previous copy was moved to, if there was one.
     """
     spark = df.sparkSession
@@ -69,5 +70,7 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
         if not fs.rename(target, prev):
             raise OSError(f"could not move {path} aside")
     if not fs.rename(staged, target):
+        if previous is not None:
+            fs.rename(prev, target)
         raise OSError(f"could not move the new copy into {path}")
     return previous

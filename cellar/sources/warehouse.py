@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellar.session import scratch_path
 
@@ -67,6 +68,12 @@ class Warehouse:
     # -- writes ----------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Replace the table's rows with ``df``; returns the number of rows written."""
+        folder, rows = self._write(df, name, partition_by)
+        self._point(name, folder, df.schema, partition_by)
+        return rows
+
+    def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Write ``df`` to a new folder of the table, which the catalog does not show yet."""
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         folder = self._new_folder(name)
@@ -74,10 +81,9 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(folder)
-        self._point(name, folder, partition_by)
-        return int(obs.get["rows"])
+        return folder, int(obs.get["rows"])
 
-    def _point(self, name: str, folder: str, partition_by=None) -> None:
+    def _point(self, name: str, folder: str, schema: StructType, partition_by=None) -> None:
         q = self.qualified(name)
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {q}") if partition_by else self.spark.sql(
@@ -85,8 +91,14 @@ class Warehouse:
             if not partition_by:
                 self.spark.catalog.refreshTable(q)
                 return
-        self.spark.catalog.createTable(q, path=folder, source=self.fmt)
-        if partition_by:
+        if not partition_by:
+            self.spark.catalog.createTable(q, path=folder, source=self.fmt)
+        else:
+            # With declared types, partition values keep theirs: the text 007 stays text.
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            parts = ", ".join(f"`{c}`" for c in partition_by)
+            self.spark.sql(f"CREATE TABLE {q} ({columns}) USING {self.fmt} "
+                           f"PARTITIONED BY ({parts}) LOCATION '{folder}'")
             self.spark.sql(f"MSCK REPAIR TABLE {q}")
 
     def append(self, df: DataFrame, name: str) -> int:
@@ -106,6 +118,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(obs.get["rows"])
 
+    def append_missing(self, df: DataFrame, name: str) -> int:
+        """Append the rows that the table does not hold yet, counting repeats.
+
+        Appending the same rows again changes nothing.
+        """
+        stored = self.read_or_none(name)
+        if stored is None:
+            return self.replace(df, name)
+        return self.append(df.select(*stored.columns).exceptAll(stored), name)
+
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
                 if c.isPartition]
@@ -122,9 +144,10 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({cols})")
             self.spark.catalog.refreshTable(self.qualified(name))
         current = self.read(name)
+        given = {c.lower(): c for c in df.columns}
         aligned = df.select(*[
-            (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None).cast(f.dataType))
-            .alias(f.name) for f in current.schema.fields])
+            (F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given
+             else F.lit(None).cast(f.dataType)).alias(f.name) for f in current.schema.fields])
         return self.append(aligned, name)
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> int:
@@ -154,7 +177,17 @@ class Warehouse:
         """Remove the table from the catalog; its folders stay as history."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def recreate(self, df: DataFrame, name: str) -> int:
-        """Drop any table of that name and create it from ``df``."""
+    def recreate(self, df: DataFrame, name: str, schema: StructType | None = None) -> int:
+        """Create the table anew from ``df``, with a declared schema if one is given.
+
+        Columns are matched to the schema by name, ignoring case. The rows are
+        written first, so a failed write leaves the old table in place.
+        """
+        if schema is not None:
+            given = {c.lower(): c for c in df.columns}
+            df = df.select(*[F.col(f"`{given[f.name.lower()]}`").cast(f.dataType).alias(f.name)
+                             for f in schema.fields])
+        folder, rows = self._write(df, name)
         self.drop(name)
-        return self.replace(df, name)
+        self._point(name, folder, df.schema)
+        return rows

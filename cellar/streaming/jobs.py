@@ -71,21 +71,24 @@ def daily_volume_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
 
     The watermark left by a landing instant is the greatest transaction date
     seen up to it minus ``lateness_days``; a row earlier than the watermark
-    left by the instants before its own is dropped as late.
+    left by the instants before its own is dropped as late. The greatest date
+    of each landing instant is stored, so an instant may arrive in several files.
     """
     if _applied(warehouse, table, batch_id):
         return
     state = warehouse.read_or_none(table)
-    seen = state.agg(F.max("max_seen")).first()[0] if state is not None else None
     dated = clean(rows, SALES_ACTUALS).where(
         F.col("transactiondate") != P.date_lit(P.UNKNOWN_DATE))
     per_instant = dated.groupBy(LANDED).agg(F.max("transactiondate").alias("instant_max"))
-    # One row per landing instant in this micro-batch: a small single-task window.
+    stored = warehouse.read_or_none(f"{table}_instants")
+    if stored is not None:
+        per_instant = per_instant.unionByName(stored).groupBy(LANDED).agg(
+            F.max("instant_max").alias("instant_max"))
+    instants = materialize(per_instant)
+    warehouse.replace(instants, f"{table}_instants")
+    # One row per landing instant so far: a small single-task window.
     before = Window.orderBy(LANDED).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("instant_max").over(before)
-    if seen is not None:
-        prior = F.greatest(prior, P.date_lit(seen))
-    marks = materialize(per_instant.withColumn("seen_before", prior))
+    marks = instants.withColumn("seen_before", F.max("instant_max").over(before))
     kept = dated.join(F.broadcast(marks.select(LANDED, "seen_before")), LANDED).where(
         F.col("seen_before").isNull()
         | (F.col("transactiondate") >= F.date_sub("seen_before", lateness_days)))
@@ -97,12 +100,7 @@ def daily_volume_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
                   .groupBy("transactiondate")
                   .agg(F.sum("cases").cast("long").alias("cases"),
                        F.sum("lines").cast("long").alias("lines")))
-    new_seen = marks.agg(F.max("instant_max")).first()[0]
-    if seen is not None and (new_seen is None or seen > new_seen):
-        new_seen = seen
-    warehouse.replace(totals.withColumns({
-        "max_seen": P.date_lit(new_seen) if new_seen else F.lit(None).cast("date"),
-        BATCH_ID: F.lit(batch_id).cast("long")}), table)
+    warehouse.replace(totals.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), table)
 
 
 def stream_daily_volume(stream: DataFrame, warehouse: Warehouse, checkpoint: str,
@@ -227,6 +225,5 @@ def stream_outlet_history(stream: DataFrame, warehouse: Warehouse, checkpoint: s
     """Type-2 outlet history maintained from a stream of monthly snapshots."""
     from cellar.operators.load_log import RunClock
     clock = clock or RunClock()
-    run_available(stream, lambda df, bid: outlets.apply_new_snapshots(warehouse, df, clock),
-                  checkpoint)
+    run_available(stream, lambda df, bid: outlets.apply_arriving(warehouse, df, clock), checkpoint)
     return warehouse.read(outlets.HISTORY_TABLE).select(*outlets.HISTORY_COLUMNS)

@@ -1,3 +1,4 @@
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellar.operators.keys import backfill_keys, number_rows, rank_keys
@@ -7,8 +8,8 @@ from conftest import assert_same_bag, rows_of
 
 def test_distributed_numbering_matches_window(spark, sf0001):
     a = cleaned(spark, sf0001, "sales_actuals")
-    window = number_rows(a, list(a.columns), "k")
-    spread = number_rows(a.repartition(5), list(a.columns), "k", small=0)
+    window = a.select(F.row_number().over(Window.orderBy(*a.columns)).alias("k"), *a.columns)
+    spread = number_rows(a.repartition(5), list(a.columns), "k")
     assert_same_bag(rows_of(window), rows_of(spread))
     stats = spread.agg(F.min("k"), F.max("k"), F.countDistinct("k")).first()
     assert tuple(stats) == (1, a.count(), a.count())
@@ -26,6 +27,5 @@ def test_rank_and_backfill_hand_cases(spark):
 
 def test_start_offset(spark):
     df = spark.createDataFrame([("b",), ("a",)], "v string")
-    for small in (0, 10):
-        got = sorted(tuple(r) for r in number_rows(df, ["v"], "k", start=11, small=small).collect())
-        assert got == [(11, "a"), (12, "b")]
+    got = sorted(tuple(r) for r in number_rows(df, ["v"], "k", start=11).collect())
+    assert got == [(11, "a"), (12, "b")]

@@ -32,10 +32,7 @@ def test_no_python_and_no_single_partition_exchange(spark, sf0001, name, job):
     assert "SinglePartition" not in plan, name
 
 
-def test_fact_build_is_broadcast_joined(spark, sf0001, monkeypatch):
-    from cellar.operators import keys
-    # Treat every input as large so the fact takes the distributed numbering path.
-    monkeypatch.setattr(keys, "SMALL_INPUT", 0)
+def test_fact_build_is_broadcast_joined(spark, sf0001):
     fact = gold_fact.build_sales_fact(spark, sf0001, RunClock())
     plan = _plan(fact)
     assert plan.count("BroadcastHashJoin") >= 5
