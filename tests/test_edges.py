@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellar.functions import parsing as P
 from cellar.operators.load_log import RunClock
 from cellar.operators.loads import incremental_load
-from cellar.plans import outlets, reports
+from cellar.plans import outlets, quality, reports
 from cellar.sources.warehouse import Warehouse
 from cellar.streaming.jobs import DAILY_TABLE, daily_volume_step
 from cellar.plans.tables import read_source
@@ -85,3 +85,12 @@ def test_one_outlet_snapshot_in_two_batches(spark, sf0001):
         outlets.apply_arriving(split, part.where(~F.coalesce(first, F.lit(False))), clock)
     tables = [w.read(outlets.HISTORY_TABLE).select(*outlets.HISTORY_COLUMNS) for w in (split, whole)]
     assert_same_bag(*map(rows_of, tables))
+
+
+def test_quarantine_stores_both_sides(spark, sf0001):
+    wh = Warehouse.fresh(spark)
+    failed = quality.actuals_quarantine(spark, sf0001, wh)
+    passed = wh.read("sales_actuals_passed")
+    assert 0 < failed.count() == wh.read("sales_actuals_quarantine").count()
+    assert passed.count() + failed.count() == read_source(spark, sf0001, "sales_actuals").count()
+    assert passed.where(F.size(quality.quarantine_reasons()) > 0).isEmpty()
