@@ -17,28 +17,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions import parsing as P
+from cellar.session import materialize
 
 BATCH = "extracted_at"
 
 
 def batch_marks(rows: DataFrame, date_col: str = "transactiondate",
                 start_mark=None) -> DataFrame:
-    """One row per batch: ``mark_before`` and its row counts.
+    """One row per batch: ``mark_before``, and its rows by what becomes of them.
 
     ``rows`` are cleaned rows; dates equal to the unknown-date sentinel are
-    undated. ``start_mark`` is the stored target's mark (a date or None).
+    undated. ``start_mark`` is the stored target's mark (a date or None). The
+    rows are read once: all else follows from their number per batch and date.
     """
-    undated = F.col(date_col) == P.date_lit(P.UNKNOWN_DATE)
-    per_batch = rows.groupBy(BATCH).agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.count_if(undated).alias("undated_rows"),
-        F.max(F.when(~undated, F.col(date_col))).alias("batch_max"))
+    days = materialize(rows.groupBy(BATCH, F.col(date_col).alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    undated = F.col("day") == P.date_lit(P.UNKNOWN_DATE)
+    newest = days.groupBy(F.col(BATCH).alias("at")).agg(F.max(F.when(~undated, F.col("day"))).alias("newest"))
     # One row per nightly batch: the running max is a small single-task window.
-    before = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
-    mark = F.max("batch_max").over(before)
+    before = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.max("newest").over(before)
     if start_mark is not None:
         mark = F.greatest(mark, P.date_lit(start_mark))
-    return per_batch.withColumn("mark_before", mark)
+    marks = newest.select("at", mark.alias("mark_before"))
+    late = ~undated & (F.col("day") <= F.col("mark_before"))
+    counts = days.join(F.broadcast(marks), F.col(BATCH).eqNullSafe(F.col("at"))).groupBy(BATCH, "mark_before").agg(
+        F.sum("n").alias("batch_rows"),
+        F.sum(F.when(undated, F.col("n")).otherwise(0)).alias("undated_rows"),
+        F.sum(F.when(late, F.col("n")).otherwise(0)).alias("dropped_rows"))
+    return counts.withColumn(
+        "loaded_rows", F.col("batch_rows") - F.col("undated_rows") - F.col("dropped_rows"))
 
 
 def apply_batches(rows: DataFrame, marks: DataFrame, date_col: str = "transactiondate") -> DataFrame:
@@ -48,19 +55,3 @@ def apply_batches(rows: DataFrame, marks: DataFrame, date_col: str = "transactio
     joined = dated.join(F.broadcast(m), BATCH)
     keep = F.col("mark_before").isNull() | (F.col(date_col) > F.col("mark_before"))
     return joined.where(keep).select(*rows.columns)
-
-
-def late_arrivals(rows: DataFrame, date_col: str = "transactiondate") -> DataFrame:
-    """Per batch: rows, undated rows, rows dropped as too late and rows loaded."""
-    marks = batch_marks(rows, date_col)
-    dated = rows.where(F.col(date_col) != P.date_lit(P.UNKNOWN_DATE))
-    late = (dated.join(F.broadcast(marks.select(BATCH, "mark_before")), BATCH)
-            .where(F.col(date_col) <= F.col("mark_before"))
-            .groupBy(BATCH).agg(F.count(F.lit(1)).alias("dropped_rows")))
-    out = marks.join(late, BATCH, "left").withColumn(
-        "dropped_rows", F.coalesce("dropped_rows", F.lit(0)))
-    return out.select(
-        BATCH, "mark_before", F.col("batch_rows").cast("long"),
-        F.col("undated_rows").cast("long"), F.col("dropped_rows").cast("long"),
-        (F.col("batch_rows") - F.col("undated_rows") - F.col("dropped_rows"))
-        .cast("long").alias("loaded_rows"))

@@ -95,9 +95,10 @@ def rename_for(spec: TableSpec, df: DataFrame) -> DataFrame:
 def clean(df: DataFrame, spec: TableSpec, kind: str | None = None) -> DataFrame:
     """Type and default a landed table in one projection.
 
-    Conversions follow ``spec``; untouched text gets the ``UNK`` default and
-    other types pass through. ``kind`` overrides the spec's dimension/fact
-    choice for integer defaults.
+    Conversions follow ``spec``; every other column keeps its type, and its
+    missing values get the default of that type, if it has one. An extract may
+    thus arrive as text or already typed. ``kind`` overrides the spec's
+    dimension/fact choice for integer defaults.
     """
     kind = (kind or spec.kind).lower()
     integer_default(kind)  # validates the kind
@@ -121,13 +122,12 @@ def clean(df: DataFrame, spec: TableSpec, kind: str | None = None) -> DataFrame:
         elif low in bools:
             e = P.parse_bool(c)
         elif low in dates:
-            e = _fill(P.parse_day_first_date(c), T.DateType(), kind, override)
+            typed = not isinstance(f.dataType, T.StringType)
+            e = _fill(c.cast("date") if typed else P.parse_day_first_date(c), T.DateType(), kind, override)
         elif low in floats:
             e = P.parse_float(c)
-        elif isinstance(f.dataType, T.StringType):
-            e = _fill(c, T.StringType(), kind, override)
         else:
-            e = _fill(c, f.dataType, kind, override) if override is not None else c
+            e = _fill(c, f.dataType, kind, override)
         exprs.append(e.alias(name))
     for d in spec.derived:
         src = F.col(f"`{d.source}`")
@@ -144,15 +144,18 @@ def clean(df: DataFrame, spec: TableSpec, kind: str | None = None) -> DataFrame:
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Impose declared names and types by position.
 
-    Fails when the column counts differ. Casts follow the session's rules, so
-    with ANSI mode a value that does not fit the declared type raises.
+    Fails when the column counts differ, and, once the rows are read, when a
+    value does not fit its declared type, whatever the session's cast rules.
     """
     if len(df.columns) != len(schema.fields):
         raise ValueError(
             f"schema has {len(schema.fields)} columns but the data has {len(df.columns)}")
     out = []
     for src, f in zip(df.columns, schema.fields):
-        out.append(F.col(f"`{src}`").cast(f.dataType).alias(f.name))
+        value = F.col(f"`{src}`")
+        fitted = value.try_cast(f.dataType)
+        out.append(F.when(value.isNotNull() & fitted.isNull(), F.raise_error(F.lit(
+            f"a value of {src} does not fit {f.name} {f.dataType.simpleString()}"))).otherwise(fitted).alias(f.name))
     return df.select(*out)
 
 

@@ -8,6 +8,8 @@ high-water date), used as literals so that filters reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ def latest_period(df: DataFrame, period: str):
     return known.agg(F.max(period)).first()[0]
 
 
-def truncate_load(warehouse: Warehouse, table: str, source: DataFrame, clock: RunClock,
-                  continue_on_error: bool = False, log_name: str | None = None):
-    """Replace the target with the source; the old rows stay readable if the write fails."""
-    return run_load(warehouse, table, lambda: warehouse.replace(source, table), clock,
-                    continue_on_error, log_name)
+def truncate_load(warehouse: Warehouse, table: str, prepare: Callable[[], DataFrame], clock: RunClock,
+                  continue_on_error: bool = False) -> DataFrame:
+    """Replace the target with the rows that ``prepare`` returns, and read it back.
+
+    The old rows stay readable, and the log says so, if preparing or writing fails.
+    """
+    run_load(warehouse, table, lambda: warehouse.replace(prepare(), table), clock, continue_on_error)
+    return warehouse.read(table)
 
 
 def exclude_latest_period(source: DataFrame, period: str) -> DataFrame:
@@ -66,13 +71,6 @@ def exclude_latest_grain(source: DataFrame, period: str, grain: list[str],
     return source.where(keep)
 
 
-def delete_load(warehouse: Warehouse, table: str, source: DataFrame, period: str,
-                clock: RunClock, log_name: str | None = None):
-    """Replace the target with the source minus its latest period."""
-    return truncate_load(warehouse, table, exclude_latest_period(source, period), clock,
-                         log_name=log_name)
-
-
 def replace_latest_period(warehouse: Warehouse, table: str, source: DataFrame, period: str,
                           clock: RunClock, grain: list[str] | None = None,
                           log_name: str | None = None):

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellar.functions import parsing as P
-from cellar.operators.batches import BATCH, apply_batches, batch_marks, late_arrivals
+from cellar.operators.batches import BATCH, apply_batches, batch_marks
 from cellar.operators.cleaning import conform_schema
-from cellar.operators.keys import number_rows
+from cellar.operators.keys import number_rows, number_rows_any_order
 from cellar.operators.load_log import (COMPLETED, LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, RunClock,
                                        run_load)
-from cellar.operators.loads import exclude_latest_period, high_water_mark
+from cellar.operators.loads import exclude_latest_period, high_water_mark, truncate_load
 from cellar.plans import sql_text as S
 from cellar.plans import tables as TB
 from cellar.plans.silver import SILVER_CUSTOMER_SQL, SILVER_TSE_SQL, cleaned
@@ -55,12 +55,9 @@ def gold_geography_reload(spark: SparkSession, source_dir: str,
     """Fully reload the geography dimension with fresh keys, and log the load."""
     warehouse, clock = _setup(spark, warehouse, clock)
 
-    def load():
-        dim = geography_dimension(cleaned(spark, source_dir, "geography_master"))
-        return warehouse.replace(dim, "geography")
-
-    run_load(warehouse, "geography", load, clock, continue_on_error)
-    return warehouse.read("geography")
+    return truncate_load(
+        warehouse, "geography", lambda: geography_dimension(cleaned(spark, source_dir, "geography_master")),
+        clock, continue_on_error)
 
 
 GOLD_GEOGRAPHY_RELOAD_SQL = f"""
@@ -80,13 +77,8 @@ def gold_tse_reload(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     """Fully reload the sales executive dimension, keyed in territory-code order."""
     warehouse, clock = _setup(spark, warehouse, clock)
 
-    def load():
-        src = cleaned(spark, source_dir, "sales_org_tse")
-        dim = number_rows(src, ["tse_territory_code"], "sales_org_tse_key", dtype="int")
-        return warehouse.replace(dim, "sales_org_tse")
-
-    run_load(warehouse, "sales_org_tse", load, clock)
-    return warehouse.read("sales_org_tse")
+    return truncate_load(warehouse, "sales_org_tse", lambda: number_rows(
+        cleaned(spark, source_dir, "sales_org_tse"), ["tse_territory_code"], "sales_org_tse_key", dtype="int"), clock)
 
 
 GOLD_TSE_RELOAD_SQL = f"""
@@ -112,13 +104,8 @@ def gold_activation_mapping_reload(spark: SparkSession, source_dir: str,
     """Fully reload the promotion-to-retailer mapping with typed validity dates."""
     warehouse, clock = _setup(spark, warehouse, clock)
 
-    def load():
-        rows = activation_mapping_rows(spark, source_dir)
-        dim = number_rows(rows, ACTIVATION_ORDER, "activation_mapping_key", dtype="int")
-        return warehouse.replace(dim, "activation_mapping")
-
-    run_load(warehouse, "activation_mapping", load, clock)
-    return warehouse.read("activation_mapping")
+    return truncate_load(warehouse, "activation_mapping", lambda: number_rows(
+        activation_mapping_rows(spark, source_dir), ACTIVATION_ORDER, "activation_mapping_key", dtype="int"), clock)
 
 
 ACTIVATION_MAPPING_CLEAN_SQL = "SELECT " + S.select_list([
@@ -178,6 +165,26 @@ def gold_customer_create(spark: SparkSession, source_dir: str,
     return warehouse.read("customer")
 
 
+# -- product -----------------------------------------------------------------------
+
+def gold_product_create(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                        clock: RunClock | None = None) -> DataFrame:
+    """Create the product dimension anew under its declared schema, every source row with its own key.
+
+    The cleaned columns bind to the schema by position. If their number differs
+    or a value doesn't fit, the load fails and the earlier table stays.
+    """
+    warehouse, clock = _setup(spark, warehouse, clock)
+
+    def load():
+        rows = conform_schema(cleaned(spark, source_dir, "product_master").drop("extracted_at"), TB.PRODUCT_SCHEMA)
+        keyed = number_rows_any_order(rows, "product_master_key", dtype="int")
+        return warehouse.recreate(audit_columns(keyed, clock), "product")
+
+    run_load(warehouse, "product", load, clock)
+    return warehouse.read("product")
+
+
 # -- company -----------------------------------------------------------------------
 
 class ConflictingVersions(ValueError):
@@ -243,14 +250,11 @@ def gold_plan_delete_load(spark: SparkSession, source_dir: str,
     warehouse, clock = _setup(spark, warehouse, clock)
     order = [F.col(c).asc_nulls_first() for c in PLAN_COLUMNS]
 
-    def load():
+    def rows():
         plan = cleaned(spark, source_dir, "sales_plan").select(*PLAN_COLUMNS)
-        rows = exclude_latest_period(plan, "mon")
-        keyed = number_rows(rows, order, "primary_sales_plan_aop_key", dtype="int")
-        return warehouse.replace(keyed, "sales_plan")
+        return number_rows(exclude_latest_period(plan, "mon"), order, "primary_sales_plan_aop_key", dtype="int")
 
-    run_load(warehouse, "sales_plan", load, clock)
-    return warehouse.read("sales_plan")
+    return truncate_load(warehouse, "sales_plan", rows, clock)
 
 
 GOLD_PLAN_DELETE_LOAD_SQL = f"""
@@ -269,7 +273,8 @@ PROGRESS_TABLE = "sales_actuals_batches"
 
 
 def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
-                   max_batches: int | None = None, table: str = FACT_TABLE) -> DataFrame:
+                   max_batches: int | None = None, table: str = FACT_TABLE,
+                   partition_by: list[str] | None = None) -> DataFrame:
     """Apply pending nightly batches in order under the high-water rule.
 
     Pending batches are those after the last recorded one. ``max_batches``
@@ -295,17 +300,16 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
     if warehouse.exists(table):
         warehouse.append(appended, table)
     else:
-        warehouse.replace(appended, table)
+        warehouse.replace(appended, table, partition_by)
     end = clock.now()
-    per_batch = appended.groupBy(BATCH).agg(F.count(F.lit(1)).alias("n"))
-    log = (marks.select(BATCH).join(per_batch, BATCH, "left").select(
+    log = (marks.select(
         F.lit(table).alias("table_name"),
         P.timestamp_lit(start).alias("load_start_datetime"),
         P.timestamp_lit(end).alias("load_end_datetime"),
         F.lit(clock.user).alias("triggered_by"),
         F.lit(COMPLETED).alias("status"),
         P.next_run_time(P.timestamp_lit(end)).alias("next_run"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("records_processed")))
+        F.col("loaded_rows").alias("records_processed")))
     warehouse.append(
         log.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_LOG_SCHEMA.fields]),
         LOAD_LOG_TABLE)
@@ -342,7 +346,7 @@ WHERE a.transactiondate <> DATE '2999-12-31'
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per nightly batch, the rows the high-water load would drop as too late."""
-    return late_arrivals(cleaned(spark, source_dir, "sales_actuals"))
+    return batch_marks(cleaned(spark, source_dir, "sales_actuals"))
 
 
 LATE_ARRIVALS_REPORT_SQL = _REPLAY_SQL_BODY + """,

@@ -85,6 +85,35 @@ ACTIVATION_MAPPING_SCHEMA = T.StructType([
     T.StructField("is_active", T.IntegerType()),
 ])
 
+# Declared gold schema of the product dimension between its key and its audit columns.
+PRODUCT_SCHEMA = T.StructType([
+    T.StructField("skucode", T.IntegerType()),
+    T.StructField("itemname", T.StringType()),
+    T.StructField("companycode", T.StringType()),
+    T.StructField("industryname", T.StringType()),
+    T.StructField("brandfamily", T.StringType()),
+    T.StructField("reportingsegment", T.StringType()),
+    T.StructField("brandpacksize", T.StringType()),
+    T.StructField("packtypecode", T.StringType()),
+    T.StructField("brandpacktype", T.StringType()),
+    T.StructField("statecode", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("brandcode", T.StringType()),
+    T.StructField("brandname", T.StringType()),
+    T.StructField("productcategory", T.StringType()),
+    T.StructField("productsegment", T.StringType()),
+    T.StructField("caseconfig", T.IntegerType()),
+    T.StructField("division", T.StringType()),
+    T.StructField("conversionfactor", T.IntegerType()),
+    T.StructField("acquiredstartdate", T.TimestampNTZType()),
+    T.StructField("acquiredenddate", T.TimestampNTZType()),
+    T.StructField("disposedstartdate", T.TimestampNTZType()),
+    T.StructField("disposedenddate", T.TimestampNTZType()),
+    T.StructField("innovationflag", T.StringType()),
+    T.StructField("flavour", T.StringType()),
+    T.StructField("subflavour", T.StringType()),
+])
+
 # The nine sources extracted from the sales database (the sales executive
 # table arrives as a hand-made file instead).
 DATABASE_SOURCES = (

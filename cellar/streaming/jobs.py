@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,26 +116,6 @@ DEDUP_STATE = "stream_dedup_state"
 DEDUP_OUTPUT = "stream_dedup_output"
 
 
-def _record_key() -> F.Column:
-    return F.to_json(F.struct(*[F.col(c) for c in RAW_ACTUALS_COLUMNS]))
-
-
-def _greedy_emit(window: dt.timedelta):
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(LANDED)
-        last = pdf["last_emitted"].iloc[0]
-        flags = []
-        for ts in pdf[LANDED]:
-            if pd.isna(last) or ts - last > window:
-                flags.append(True)
-                last = ts
-            else:
-                flags.append(False)
-        pdf["emit"] = flags
-        return pdf
-    return emit
-
-
 def dedup_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
                window_hours: int = 240) -> None:
     """Emit each business record at most once per ``window_hours`` of landing time.
@@ -149,26 +128,22 @@ def dedup_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
         return
     window = dt.timedelta(hours=window_hours)
     state = warehouse.read_or_none(DEDUP_STATE)
-    copies = rows.select(*RAW_ACTUALS_COLUMNS, LANDED).withColumn("record", _record_key())
-    # Identical rows at one landing instant emit at most once.
-    distinct = copies.dropDuplicates(["record", LANDED])
+    record = F.struct(*RAW_ACTUALS_COLUMNS)
+    # A record has at most one entry per landing instant, however often it is repeated.
+    seen = rows.groupBy(F.to_json(record).alias("record")).agg(
+        F.first(record).alias("row"), F.array_sort(F.collect_set(LANDED)).alias("landings"))
     if state is not None:
-        distinct = distinct.join(state.select("record", "last_emitted"), "record", "left")
+        seen = seen.join(state.select("record", "last_emitted"), "record", "left")
     else:
-        distinct = distinct.withColumn("last_emitted", F.lit(None).cast(rows.schema[LANDED].dataType))
-    distinct = materialize(distinct.withColumn(
-        "__n", F.count(F.lit(1)).over(Window.partitionBy("record"))))
-    # A record seen once in this micro-batch is decided by one expression; only
-    # records landing at several instants need the sequential rule.
-    single = distinct.where(F.col("__n") == 1).withColumn(
-        "emit", F.col("last_emitted").isNull()
-        | (F.col(LANDED) > F.col("last_emitted") + F.expr(f"INTERVAL {window_hours} HOURS")))
-    multi_schema = T.StructType(distinct.drop("__n").schema.fields
-                                + [T.StructField("emit", T.BooleanType())])
-    multi = (distinct.where(F.col("__n") > 1).drop("__n")
-             .groupBy("record").applyInPandas(_greedy_emit(window), multi_schema))
-    decided = materialize(single.drop("__n").unionByName(multi))
-    emitted = decided.where("emit")
+        seen = seen.withColumn("last_emitted", F.lit(None).cast(rows.schema[LANDED].dataType))
+
+    def emit(done, at):
+        due = done["last"].isNull() | (at > done["last"] + F.expr(f"INTERVAL {window_hours} HOURS"))
+        return F.when(due, F.struct(at.alias("last"), F.array_append(done["times"], at).alias("times"))).otherwise(done)
+
+    start = F.struct(F.col("last_emitted").alias("last"), F.slice("landings", 1, 0).alias("times"))
+    times = F.aggregate("landings", start, emit, lambda done: done["times"])
+    emitted = materialize(seen.select("record", "row.*", F.explode(times).alias(LANDED)))
     out = emitted.select(*RAW_ACTUALS_COLUMNS, LANDED, F.lit(batch_id).cast("long").alias(BATCH_ID))
     if warehouse.exists(DEDUP_OUTPUT):
         warehouse.overwrite_partitions(out, DEDUP_OUTPUT)
