@@ -22,7 +22,6 @@ from cellar.llm.spans import SPACE
 from cellar.session import materialize
 
 BANDS = 1 << 16
-COLUMNS = ("size", "source_size", "target", "taken")
 
 
 def word_count(text: Column) -> Column:
@@ -56,20 +55,20 @@ def source_targets(sizes: DataFrame, weights: list[float], total_share: float,
 
 
 def mix(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_repeats: float = 2.0,
-        quality: Column | None = None, seed: int = 7, text: str = "text") -> DataFrame:
-    """``docs`` with its size in words, its source's size and target, and the words taken from it.
+        quality: Column | None = None, seed: int = 7, text: str = "text", into: str = "mix") -> DataFrame:
+    """``docs`` with a struct of its size in words, its source's size and target, and the words taken from it.
 
     ``quality`` is a positive weight per document; better documents are more
     likely to be in the part of a source that is taken once more than the rest.
-    Existing columns named like the results are replaced.
+    An existing column named ``into`` is replaced; all others stay as they are.
     """
     number = F.xxhash64("doc_id", text, F.lit(seed))
     uniform = (F.pmod(number, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
     weight = F.greatest(F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)), F.lit(1e-3))
     # 1 - exp(-key) keeps the order of the exponential keys and lies between 0 and 1.
-    keyed = docs.drop(*COLUMNS).withColumns({
-        "size": word_count(F.col(text)), "__key": 1 - F.pow(uniform, 1 / weight), "__number": number})
-    slim = materialize(keyed.select("source", "size", "__key", "__number"))
+    keyed = docs.withColumns({
+        "__size": word_count(F.col(text)), "__key": 1 - F.pow(uniform, 1 / weight), "__number": number})
+    slim = materialize(keyed.select("source", F.col("__size").alias("size"), "__key", "__number"))
     band = F.floor(F.col("__key") * BANDS).cast("int")
     by_band = slim.groupBy("source", band.alias("band")).agg(F.sum("size").alias("n"))
     sizes = by_band.groupBy("source").agg(F.sum("n").alias("source_size"))
@@ -98,19 +97,21 @@ def mix(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_re
     plan = materialize(plan.alias("a").join(cuts.alias("b"), same_source, "left").select(
         "a.*", "cut_key", "cut_number", "cut_words"))
 
-    place, cut = F.struct("__key", "__number"), F.struct("cut_key", "cut_number")
-    once_more = (F.when(F.col("cut_key").isNull(), F.when(F.col("rest") > 0, F.col("size")).otherwise(0))
-                 .when(place < cut, F.col("size")).when(place == cut, F.col("cut_words")).otherwise(0))
-    columns = [c for c in docs.columns if c not in COLUMNS]
+    size, place = F.col("a.__size"), F.struct("a.__key", "a.__number")
+    cut = F.struct("b.cut_key", "b.cut_number")
+    once_more = (F.when(F.col("b.cut_key").isNull(), F.when(F.col("b.rest") > 0, size).otherwise(0))
+                 .when(place < cut, size).when(place == cut, F.col("b.cut_words")).otherwise(0))
     return keyed.alias("a").join(plan.alias("b"), same_source, "left").select(
-        *[F.col(f"a.`{c}`") for c in columns], "size", "source_size", "target",
-        (F.col("repeats") * F.col("size") + once_more).cast("long").alias("taken"))
+        *[F.col(f"a.`{c}`") for c in docs.columns if c != into],
+        F.struct(size.alias("size"), "b.source_size", "b.target",
+                 (F.col("b.repeats") * size + once_more).cast("long").alias("taken")).alias(into))
 
 
-def copies(mixed: DataFrame, text: str = "text") -> DataFrame:
+def copies(mixed: DataFrame, text: str = "text", mix: str = "mix") -> DataFrame:
     """One row per copy that the mix takes: whole texts, and the start of a text that was cut."""
-    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    left = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0).cast("int")
+    size, taken = F.col(mix)["size"], F.col(mix)["taken"]
+    whole = F.when(size > 0, F.floor(taken / size)).otherwise(0).cast("int")
+    left = F.when(size > 0, taken % size).otherwise(0).cast("int")
     words = F.array_remove(F.split(text, SPACE), "")
     texts = F.concat(F.array_repeat(F.col(text), whole), F.when(
         left > 0, F.array(F.array_join(F.slice(words, 1, left), " "))).otherwise(F.array().cast("array<string>")))
@@ -125,4 +126,4 @@ def plain_share(text: Column) -> Column:
 def mix_report(spark, source_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix(docs, [5, 2, 1], quality=plain_share(F.col("text"))).select("doc_id", *COLUMNS, "source")
+    return mix(docs, [5, 2, 1], quality=plain_share(F.col("text"))).select("doc_id", "mix.*", "source")

@@ -13,8 +13,8 @@ of this length hold". The significant ones add up, and a logistic curve fitted
 on the training documents turns the sum into a probability.
 
 A NULL or empty text has no passages and gets the score of harmless text.
-Columns other than the text pass through; an existing ``toxicity`` column is
-replaced.
+Columns other than the text pass through; an existing column with the output's
+name is replaced.
 """
 
 import math
@@ -179,8 +179,8 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000, prior: flo
     return ToxicityModel(scores, decay, density, slope, offset)
 
 
-def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with a ``toxicity`` struct: score, words, evidence and the significant passages.
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """``docs`` with a struct column: score, words, evidence and the significant passages.
 
     Passages are in word positions, last word included.
     """
@@ -195,7 +195,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
                         "passages": _as_dicts(worth)})
         return pa.array(out, _JUDGED)
 
-    return docs.withColumn("toxicity", judge(F.col(text)))
+    return docs.withColumn(into, judge(F.col(text)))
 
 
 def held_out(doc_id: Column) -> Column:

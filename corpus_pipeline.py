@@ -3,7 +3,9 @@
 Each stage takes all documents that the one before kept: toxic documents go,
 one document of each group of similar texts stays, credentials are masked,
 sources are mixed to target weights, and the result is packed into sequences.
-Every stage but the last returns the columns of the documents it was given.
+Every stage but the last returns the columns of the documents it was given, also
+those that are named like an operator's own. A NULL text is kept until sources are
+mixed; a document without words adds nothing to a mix and goes there.
 """
 
 import os
@@ -21,8 +23,8 @@ SOURCE_WEIGHTS = [5, 2, 1]
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score clears; the model learns from the folder's labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.score(docs, toxicity.fit(docs, labels))
-    return scored.where(F.col("toxicity.score") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels), into="__toxicity")
+    return scored.where(F.col("__toxicity.score") < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document; a document may be taken in part."""
-    mixed = source_mix.mix(docs, SOURCE_WEIGHTS, quality=source_mix.plain_share(F.col("text")))
-    return source_mix.copies(mixed).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    mixed = source_mix.mix(docs, SOURCE_WEIGHTS, quality=source_mix.plain_share(F.col("text")), into="__mix")
+    return source_mix.copies(mixed, mix="__mix").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

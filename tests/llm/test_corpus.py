@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cellar.llm import (near_texts, near_vectors, packing, personal_data, quality_rules, secrets,
                         source_mix, toxicity, url_trust, warc_bundles)
-from cellar.session import scratch_path
+from cellar.session import materialize, scratch_path
 from conftest import data_dir
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -150,7 +150,8 @@ def test_mix_meets_targets(spark, odd_dir):
 
 def test_mix_of_odd_rows(spark):
     out = source_mix.mix(documents(spark, ODD_TEXTS), [5, 2, 1]).collect()
-    assert len(out) == len(ODD_TEXTS) and all(r.taken == 0 for r in out if r.size == 0)
+    assert len(out) == len(ODD_TEXTS) and all(r.mix.taken == 0 for r in out if r.mix["size"] == 0)
+    assert {r["size"] for r in out} == {-1}  # the documents' own column
 
 
 @needs_tokenizer
@@ -248,6 +249,32 @@ def test_every_stage_takes_an_empty_table(spark, sf0001):
         assert stage(spark, empty, sf0001).count() == 0, name
 
 
+@needs_tokenizer
+def test_every_stage_takes_odd_rows(spark, sf0001):
+    """NULLs in every column, repeated rows, ties, and columns named like those the operators make."""
+    plain = " ".join(f"word{i}" for i in range(80))
+    texts = [*ODD_TEXTS, plain, plain + " end", 'token = "0123456789abcdef"']
+    rows = [(i, t, f"s{i % 2}", "en", len(t or "")) for i, t in enumerate(texts)]
+    rows += [rows[-1], (None, plain, None, None, None), (None,) * 5]
+    names = ["toxicity", "mix", "size", "taken", "target", "rest", "repeats", "band", "weight", "node", "first",
+             "class_id", "n_links", "part", "before", "n", "ids", "secrets", "a", "b"]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, lang string, n_chars long").withColumns(
+        {c: F.lit(f"own {c}") for c in names}).repartition(3)
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = materialize(stage(spark, docs, sf0001))
+        assert out.dtypes == docs.dtypes, name
+        assert out.where(" or ".join(f"`{c}` is distinct from 'own {c}'" for c in names)).count() == 0, name
+        docs, left[name] = out, out.count()
+    assert left["toxicity"] == len(rows)
+    # Copies of the plain text, its longer version and the repeated last row are one document each.
+    assert left["similar texts"] == left["secrets"] == len(rows) - 4
+    assert docs.where("text like '%0123456789abcdef%'").count() == 0
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
+    assert pieces.where("start = 0").count() == docs.count()
+
+
 def test_reports_take_empty_tables(spark):
     assert quality_rules.judge(documents(spark, ["x"]).where("false")).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
