@@ -101,34 +101,36 @@ def match_on_text_keys(left: DataFrame, right: DataFrame, key: list[str]) -> Dat
     """Inner-join two sides after casting both sides' key columns to text.
 
     Pairs rows whose keys are typed differently (an integer code on one side,
-    its text on the other). Output keys are text.
+    its text on the other). Output keys are text. The sides keep the aliases
+    ``left`` and ``right``, which tell columns of the same name apart.
     """
     l_keys = left.select(*[F.col(k).cast("string").alias(k) if k in key else F.col(f"`{k}`")
                            for k in left.columns])
     r_keys = right.select(*[F.col(k).cast("string").alias(k) if k in key else F.col(f"`{k}`")
                             for k in right.columns])
-    return l_keys.join(r_keys, key, "inner")
+    return l_keys.alias("left").join(r_keys.alias("right"), key, "inner")
 
 
 def change_events(target: DataFrame, source: DataFrame, key: list[str], tracked: list[str],
                   key_col: str, table_name: str, null_safe: bool = True) -> DataFrame:
     """One event per matched key whose tracked columns differ, before merging.
 
+    Keys match as text, so an extract may type its codes differently from the table.
+
     The event names the first tracked column whichever changed, lists the
     target's tracked values (comma and space, NULLs skipped) and the target
     row's audit times with the age between them in whole days.
     """
-    t, s = target.alias("t"), source.select(*key, *tracked).alias("s")
-    cond = [F.col(f"t.`{k}`") == F.col(f"s.`{k}`") for k in key]
-    joined = t.join(s, cond, "inner").where(differs("t", "s", tracked, null_safe))
+    joined = match_on_text_keys(target, source.select(*key, *tracked), key).where(
+        differs("left", "right", tracked, null_safe))
     return joined.select(
-        F.col(f"t.`{key_col}`").cast("int").alias("surrogate_key"),
+        F.col(f"left.`{key_col}`").cast("int").alias("surrogate_key"),
         F.lit(table_name).alias("table_name"),
         F.lit(tracked[0]).alias("scd_column"),
-        P.join_values(*[F.col(f"t.`{c}`") for c in tracked]).alias("records"),
-        F.col("t.created_at").alias("created_at"),
-        F.col("t.updated_at").alias("updated_at"),
-        P.age_in_days(F.col("t.created_at"), F.col("t.updated_at")).alias("age"))
+        P.join_values(*[F.col(f"left.`{c}`") for c in tracked]).alias("records"),
+        F.col("left.created_at").alias("created_at"),
+        F.col("left.updated_at").alias("updated_at"),
+        P.age_in_days(F.col("left.created_at"), F.col("left.updated_at")).alias("age"))
 
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:

@@ -48,6 +48,8 @@ def detached(spark: SparkSession, model, loader):
     path = scratch_path(spark, "model")
     model.write().save(path)
     return loader.load(path)
+
+
 SERIES = ["statecode", "skucode"]
 
 
@@ -85,9 +87,11 @@ def origin_features(series: DataFrame) -> DataFrame:
                          lag(1).alias("lag1"), lag(2).alias("lag2"))
 
 
-def _examples(series: DataFrame, plan: DataFrame, h: int) -> DataFrame:
-    """Feature rows for targets ``h`` months after each origin, with the target's cases."""
-    feats = origin_features(series).withColumn("m", F.col("origin") + h)
+def _examples(series: DataFrame, plan: DataFrame, horizons) -> DataFrame:
+    """Feature rows for the target months that follow each origin, with the target's cases."""
+    feats = (origin_features(series)
+             .withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
+             .withColumn("m", F.col("origin") + F.col("horizon")))
     season = series.select(*SERIES, (F.col("m") + 12).alias("m"), F.col("cases").alias("lag12"))
     target = series.select(*SERIES, "m", F.col("cases").alias("label"))
     return (feats.join(season, SERIES + ["m"], "left").join(plan, SERIES + ["m"], "left")
@@ -118,9 +122,10 @@ def forecast_volume(series: DataFrame, plan: DataFrame, last_origin: int | None
         last_origin = series.agg(F.max("m")).first()[0]
     series = materialize(with_quiet_series(series, last_origin))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    examples = materialize(_examples(series, plan, horizons))
     outputs = []
     for h in horizons:
-        ex = _examples(series, plan, h)
+        ex = examples.where(F.col("horizon") == h)
         train = ex.where(F.col("m") <= last_origin)
         model = detached(series.sparkSession, LinearRegression(featuresCol="features", labelCol="label",
                                           regParam=0.01).fit(assembler.transform(train)),
@@ -128,7 +133,7 @@ def forecast_volume(series: DataFrame, plan: DataFrame, last_origin: int | None
         live = ex.where(F.col("origin") == last_origin)
         scored = model.transform(assembler.transform(live))
         outputs.append(scored.select(
-            *SERIES, _index_month("m").alias("month"), F.lit(h).alias("horizon"),
+            *SERIES, _index_month("m").alias("month"), "horizon",
             F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_cases")))
     out = outputs[0]
     for o in outputs[1:]:
@@ -138,7 +143,7 @@ def forecast_volume(series: DataFrame, plan: DataFrame, last_origin: int | None
 
 def monthly_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cases per state and SKU forecast for the three months after the latest month."""
-    return forecast_volume(monthly_series(spark, source_dir), monthly_plan(spark, source_dir))
+    return forecast_volume(materialize(monthly_series(spark, source_dir)), monthly_plan(spark, source_dir))
 
 
 # -- outlet closure risk ---------------------------------------------------------------
@@ -170,17 +175,18 @@ def transition_examples(accepted: DataFrame) -> DataFrame:
 
 
 def _closure_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
+    idx = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_i" for c in CATEGORIES], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                         outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES]
                           + ["status_changed", "owner_changed", "seen"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def closure_risk(examples: DataFrame, score_at=None) -> DataFrame:
     """Train on transitions before ``score_at`` and score outlets open at ``score_at``."""
+    examples = materialize(examples)
     if score_at is None:
         score_at = examples.agg(F.max(outlets.SNAPSHOT)).first()[0]
     is_open = ~F.col("outlet_status").isin(*AT_RISK)

@@ -172,20 +172,15 @@ def brand_yoy_growth(spark: SparkSession, source_dir: str, years=(2022, 2023)) -
         F.sum("volumeactualcase").alias("cases"))
     yearly = (_with_brand(per_sku, sku_brands(spark, source_dir))
               .groupBy("brandcode", "year").agg(F.sum("cases").alias("cases")))
-    wanted = list(years)
-    candidates = (yearly.where(F.col("year").isin(wanted)).select("brandcode", "year")
-                  .unionByName(yearly.select("brandcode", (F.col("year") + 1).alias("year"))
-                               .where(F.col("year").isin(wanted)))
-                  .distinct())
-    prev = yearly.select("brandcode", (F.col("year") + 1).alias("year"),
-                         F.col("cases").alias("prev_cases"))
-    out = (candidates.join(yearly, ["brandcode", "year"], "left")
-           .join(prev, ["brandcode", "year"], "left"))
-    cases = F.coalesce("cases", F.lit(0)).cast("long")
-    prev_cases = F.coalesce("prev_cases", F.lit(0)).cast("long")
+    # Each yearly sum counts once for its own year and once as the next year's previous one.
+    none, cases, prev_cases = F.lit(0).cast("long"), F.col("cases"), F.col("prev_cases")
+    twice = yearly.select("brandcode", F.inline(F.array(
+        F.struct(F.col("year"), cases.alias("cases"), none.alias("prev_cases")),
+        F.struct((F.col("year") + 1).alias("year"), none.alias("cases"), cases.alias("prev_cases")))))
+    out = twice.where(F.col("year").isin(list(years))).groupBy("brandcode", "year").agg(
+        F.sum("cases").alias("cases"), F.sum("prev_cases").alias("prev_cases"))
     return out.select(
-        "brandcode", F.col("year").cast("int"), cases.alias("cases"),
-        prev_cases.alias("prev_cases"),
+        "brandcode", F.col("year").cast("int"), "cases", "prev_cases",
         F.when(prev_cases != 0, (cases - prev_cases) / prev_cases).alias("growth"))
 
 
@@ -259,13 +254,14 @@ FROM a WHERE transactiondate <> DATE '2999-12-31' GROUP BY 1, 2
 
 def volume_by_channel_division(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly cases by company, channel and division, with channel/division subtotals."""
-    a = dated_actuals(spark, source_dir).withColumn(
-        "quarter", P.first_of_quarter("transactiondate"))
-    c, q, ch, dv = (F.col("companycode"), F.col("quarter"), F.col("distributionchannel"),
-                    F.col("division"))
-    out = a.groupingSets([[c, q, ch, dv], [c, q, ch], [c, q, dv], [c, q]], c, q, ch, dv).agg(
-        F.sum("volumeactualcase").cast("long").alias("cases"),
-        F.count(F.lit(1)).cast("long").alias("lines"))
+    finest = ["companycode", "quarter", "distributionchannel", "division"]
+    # The subtotals are taken from the finest groups, so invoice lines are not copied for each.
+    groups = dated_actuals(spark, source_dir).withColumn(
+        "quarter", P.first_of_quarter("transactiondate")).groupBy(*finest).agg(
+        F.sum("volumeactualcase").alias("cases"), F.count(F.lit(1)).alias("lines"))
+    c, q, ch, dv = map(F.col, finest)
+    out = groups.groupingSets([[c, q, ch, dv], [c, q, ch], [c, q, dv], [c, q]], c, q, ch, dv).agg(
+        F.sum("cases").cast("long").alias("cases"), F.sum("lines").cast("long").alias("lines"))
     return out.select("companycode", "quarter", "distributionchannel", "division",
                       "cases", "lines")
 

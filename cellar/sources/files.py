@@ -42,7 +42,8 @@ def read_path(spark: SparkSession, path: str, fmt: str = "parquet", **options) -
     return spark.read.format(fmt).options(**options).load(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system behind ``path``, and the path as that system takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -61,12 +62,12 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"
     df.write.format(fmt).mode("errorifexists").save(staging)
-    fs, target = _fs(spark, path)
-    _, staged = _fs(spark, staging)
+    fs, target = file_system(spark, path)
+    _, staged = file_system(spark, staging)
     previous = None
     if fs.exists(target):
         previous = f"{path.rstrip('/')}.previous-{token}"
-        _, prev = _fs(spark, previous)
+        _, prev = file_system(spark, previous)
         if not fs.rename(target, prev):
             raise OSError(f"could not move {path} aside")
     if not fs.rename(staged, target):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellar.session import scratch_path
+from cellar.sources.files import file_system
 
 
 class Warehouse:
@@ -173,6 +174,19 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(obs.get["rows"])
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """Folders of the table's earlier versions and of failed writes, oldest first.
+
+        Replacing a table leaves the version before it in place for readers that
+        still use it. Nothing here deletes them: remove them once no job reads them.
+        """
+        fs, folder = file_system(self.spark, f"{self.root}/{name}")
+        if not fs.exists(folder):
+            return []
+        current = self.location(name).rstrip("/").rpartition("/")[2] if self.exists(name) else None
+        names = sorted(f.getPath().getName() for f in fs.listStatus(folder))
+        return [f"{self.root}/{name}/{n}" for n in names if n != current]
+
     def drop(self, name: str) -> None:
         """Remove the table from the catalog; its folders stay as history."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

@@ -174,9 +174,10 @@ RUNNING_TABLE = "stream_customer_totals"
 def upsert_by_key(warehouse: Warehouse, updates: DataFrame, table: str, key: list[str]) -> None:
     """Replace the rows of ``key`` values present in ``updates``; keep the others."""
     current = warehouse.read_or_none(table)
+    updates = materialize(updates)  # used twice, while a micro-batch's state is updated once
     new = updates if current is None else (
         current.join(updates.select(*key), key, "left_anti").unionByName(updates))
-    warehouse.replace(materialize(new), table)
+    warehouse.replace(new, table)
 
 
 def stream_customer_running_volume(stream: DataFrame, warehouse: Warehouse,

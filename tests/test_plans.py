@@ -52,3 +52,10 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     for line in scans:
         assert "customername" not in line and "zonecode" not in line
         assert "plantcode" in line and "volumeactualcase" in line
+
+
+@pytest.mark.parametrize("job", [reports.brand_yoy_growth, reports.volume_by_channel_division])
+def test_actuals_are_scanned_once(spark, sf0001, job):
+    scans = [line for line in _plan(job(spark, sf0001)).splitlines()
+             if "FileScan parquet" in line and "sales_actuals" in line]
+    assert len(scans) == 1

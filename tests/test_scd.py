@@ -75,3 +75,11 @@ def test_update_where_is_idempotent(spark):
     twice = update_where(once, F.col("status") == "Closed", {"flag": F.lit(False)})
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [
         ("Active", True), ("Closed", False)]
+
+
+def test_change_events_match_codes_typed_differently(spark):
+    number = spark.createDataFrame([(1, 1010, "old", None, None)],
+                                   "k int, code int, name string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    text = spark.createDataFrame([("1010", "new")], "code string, name string")
+    events = change_events(number, text, ["code"], ["name"], "k", "demo")
+    assert [(r.surrogate_key, r.records) for r in events.collect()] == [(1, "old")]

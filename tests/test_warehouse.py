@@ -49,3 +49,15 @@ def test_append_to_partitioned_table(spark):
     assert wh.partition_columns("t") == ["p"]
     assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "a"), (2, "b"), (3, "a")]
     assert wh.read("t").where("p = 'a'").count() == 2
+
+
+def test_superseded_folders_are_all_but_the_current_one(spark):
+    wh = Warehouse.fresh(spark)
+    assert wh.superseded_folders("t") == []
+    folders = []
+    for n in (1, 2, 3):
+        wh.replace(spark.range(n), "t")
+        folders.append(wh.location("t").rpartition("/")[2])
+    assert [f.rpartition("/")[2] for f in wh.superseded_folders("t")] == folders[:2]
+    assert [spark.read.parquet(f).count() for f in wh.superseded_folders("t")] == [1, 2]
+    assert wh.read("t").count() == 3
