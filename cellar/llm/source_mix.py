@@ -22,6 +22,7 @@ from cellar.llm.spans import SPACE
 from cellar.session import materialize
 
 BANDS = 1 << 16
+STRETCH = 1 << 8
 
 
 def word_count(text: Column) -> Column:
@@ -84,9 +85,17 @@ def mix(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_re
             (F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("n") <= F.col("rest")))
 
     same_source = F.col("a.source").eqNullSafe(F.col("b.source"))
+    # Stretches of bands are summed up first, then the bands of the one stretch that counts.
+    stretch = F.floor(F.col("band") / STRETCH)
+    stretches = by_band.groupBy("source", stretch.alias("stretch")).agg(F.sum("n").alias("n"))
+    cut_stretch = reached(
+        stretches.alias("a").join(plan.alias("b"), same_source).select("a.*", "b.rest"),
+        ["stretch"], F.lit(0)).select("source", "stretch", "rest", (F.col("upto") - F.col("n")).alias("before"))
     cut_band = reached(
-        by_band.alias("a").join(plan.alias("b"), same_source).select("a.*", "b.rest"),
-        ["band"], F.lit(0)).select("source", "band", "rest", (F.col("upto") - F.col("n")).alias("before"))
+        by_band.withColumn("stretch", stretch).alias("a").join(
+            cut_stretch.alias("b"), same_source & (F.col("a.stretch") == F.col("b.stretch")))
+        .select("a.source", "a.band", "a.n", "b.rest", "b.before"),
+        ["band"], F.col("before")).select("source", "band", "rest", (F.col("upto") - F.col("n")).alias("before"))
     inside = (slim.withColumn("band", band).alias("a")
               .join(cut_band.alias("b"), same_source & (F.col("a.band") == F.col("b.band")))
               .groupBy("a.source", "b.rest", "b.before", "a.__key", "a.__number")
