@@ -4,7 +4,7 @@ A rule names a host and the start of a path; it covers that host and all its
 subdomains, and the longest rule that fits decides. Hosts whose pages the rules
 allow are trusted seeds, hosts whose pages they block are distrusted seeds.
 Trust follows the links between hosts (personalised PageRank); distrust follows
-them backwards, to hosts that link to blocked ones. A page without a rule is
+them backwards, to hosts whose links lead to blocked ones. A page without a rule is
 blocked when its host gathers enough distrust and more of it than trust.
 
 Everything is a DataFrame operation. A NULL url, or one without ``://``, has an
@@ -69,25 +69,29 @@ def spread(seeds: DataFrame, links: DataFrame, follow: float = 0.85, most_rounds
     """Trust and distrust of every host that gathers any: (kind, host, score).
 
     ``seeds`` has kind ("trust" or "distrust"), host and seed between 0 and 1.
-    A host with a full seed and no other evidence scores 1. Each round is
+    A host passes its trust on in parts, one for each of its links. Its distrust
+    is its seed and, for the rest up to 1, the mean distrust of what it links to;
+    so it does not matter how many others link there too. Each round is
     written out, so a lost executor costs one round at most.
     """
-    there = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"),
-                         F.col("target").alias("to"), "n")
-    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
-                        F.col("source").alias("to"), "n")
-    both = there.unionByName(back)
-    total = both.groupBy("kind", "host").agg(F.sum("n").alias("all"))
-    edges = materialize(both.join(total, ["kind", "host"]).select(
-        "kind", "host", "to", (follow * F.col("n") / F.col("all")).alias("share")))
+    total = links.groupBy("source").agg(F.sum("n").alias("all"))
+    shares = links.join(total, "source").withColumn("share", follow * F.col("n") / F.col("all"))
+    edges = materialize(
+        shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "share")
+        .unionByName(shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
+                                   F.col("source").alias("to"), "share")))
     seeds = materialize(seeds.where("seed > 0"))
+    none = F.lit(0.0)
     scores = seeds.withColumnRenamed("seed", "score")
     mass = None
     for _ in range(most_rounds):
         passed = scores.join(edges, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = materialize(seeds.withColumnRenamed("seed", "score").unionByName(passed)
-                             .groupBy("kind", "host").agg(F.sum("score").alias("score")))
+            "kind", F.col("to").alias("host"), none.alias("seed"), (F.col("score") * F.col("share")).alias("passed"))
+        room = F.when(F.col("kind") == "distrust", 1 - F.col("seed")).otherwise(1.0)
+        scores = materialize(
+            seeds.withColumn("passed", none).unionByName(passed)
+            .groupBy("kind", "host").agg(F.sum("seed").alias("seed"), F.sum("passed").alias("passed"))
+            .select("kind", "host", (F.col("seed") + room * F.col("passed")).alias("score")))
         # Scores only grow from round to round, so their sum tells when they have settled.
         now = scores.agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         if mass is not None and now - mass <= change * max(now, 1.0):

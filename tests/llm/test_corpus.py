@@ -212,6 +212,22 @@ def test_url_rules_and_links(spark):
         7: ("ring.example.org", "/1", None, "block")}  # links to nothing but a blocked host
 
 
+def verdicts(spark, links):
+    """Verdict per host; each host has one page with the given links, and hosts in .net are blocked."""
+    pages = [(i, f"http://{host}/es/", " ".join(f'<a href="http://{to}/">x</a>' for to in targets))
+             for i, (host, targets) in enumerate(links.items())]
+    rules = spark.createDataFrame([("net", "/es/", "block")], "host string, path string, verdict string")
+    judged = url_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    return {r.host: r.verdict for r in judged.collect()}
+
+
+def test_distrust_reaches_every_linker_of_a_blocked_host(spark):
+    links = {"bad.net": []} | {f"ring{i}.org": ["bad.net"] for i in range(30)}
+    links |= {"behind.org": ["ring1.org"], "mostly-good.org": ["bad.net", "a.org", "b.org"]}
+    got = verdicts(spark, links)
+    assert {h for h, v in got.items() if v == "allow"} == {"mostly-good.org"}
+
+
 # -- toxicity -----------------------------------------------------------------------------------
 
 def brute_segments(scores, low, high):
