@@ -64,15 +64,18 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")))
 
 
-def spread(seeds: DataFrame, links: DataFrame, follow: float = 0.85, most_rounds: int = 20,
-           change: float = 1e-3) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, follow: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Trust and distrust of every host that gathers any: (kind, host, score).
 
     ``seeds`` has kind ("trust" or "distrust"), host and seed between 0 and 1.
     A host passes its trust on in parts, one for each of its links. Its distrust
     is its seed and, for the rest up to 1, the mean distrust of what it links to;
-    so it does not matter how many others link there too. Each round is
-    written out, so a lost executor costs one round at most.
+    so it does not matter how many others link there too.
+
+    Rounds go on until one can't raise any host by more than the tolerance, however
+    many hosts have settled. Links pass on less than they get, so the number of
+    rounds grows with the logarithm of the number of hosts at most. Each round is
+    written out, so a lost executor costs one round.
     """
     total = links.groupBy("source").agg(F.sum("n").alias("all"))
     shares = links.join(total, "source").withColumn("share", follow * F.col("n") / F.col("all"))
@@ -80,24 +83,22 @@ def spread(seeds: DataFrame, links: DataFrame, follow: float = 0.85, most_rounds
         shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "share")
         .unionByName(shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
                                    F.col("source").alias("to"), "share")))
-    seeds = materialize(seeds.where("seed > 0"))
-    none = F.lit(0.0)
-    scores = seeds.withColumnRenamed("seed", "score")
-    mass = None
-    for _ in range(most_rounds):
-        passed = scores.join(edges, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), none.alias("seed"), (F.col("score") * F.col("share")).alias("passed"))
-        room = F.when(F.col("kind") == "distrust", 1 - F.col("seed")).otherwise(1.0)
+    none, distrust = F.lit(0.0), F.col("kind") == "distrust"
+    gain = F.when(distrust, 1 - F.col("seed")).otherwise(1.0) * F.col("passed")
+    scores = materialize(seeds.where("seed > 0").select(
+        "kind", "host", "seed", F.col("seed").alias("score"), F.col("seed").alias("gained")))
+    while True:
+        passed = scores.where("gained > 0").join(edges, ["kind", "host"]).select(
+            "kind", F.col("to").alias("host"), none.alias("seed"), none.alias("score"),
+            (F.col("gained") * F.col("share")).alias("passed"))
         scores = materialize(
-            seeds.withColumn("passed", none).unionByName(passed)
-            .groupBy("kind", "host").agg(F.sum("seed").alias("seed"), F.sum("passed").alias("passed"))
-            .select("kind", "host", (F.col("seed") + room * F.col("passed")).alias("score")))
-        # Scores only grow from round to round, so their sum tells when they have settled.
-        now = scores.agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-        if mass is not None and now - mass <= change * max(now, 1.0):
-            break
-        mass = now
-    return scores
+            scores.select("kind", "host", "seed", "score", none.alias("passed")).unionByName(passed)
+            .groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("seed", "score", "passed")])
+            .select("kind", "host", "seed", (F.col("score") + gain).alias("score"), gain.alias("gained")))
+        # Distrust is a mean, so no host gains more than the others did. Trust from many hosts can meet in one.
+        left = scores.agg(F.max(F.when(distrust, F.col("gained"))), F.sum(F.when(~distrust, F.col("gained")))).first()
+        if max(x or 0.0 for x in left) <= tolerance:
+            return scores.select("kind", "host", "score")
 
 
 def judge(pages: DataFrame, rules: DataFrame, least_distrust: float = 0.5) -> DataFrame:

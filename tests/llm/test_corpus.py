@@ -228,6 +228,13 @@ def test_distrust_reaches_every_linker_of_a_blocked_host(spark):
     assert {h for h, v in got.items() if v == "allow"} == {"mostly-good.org"}
 
 
+def test_distrust_reaches_as_far_in_a_large_table(spark):
+    chain = {"bad.net": []} | {f"hop{i}.org": [f"hop{i - 1}.org" if i > 1 else "bad.net"] for i in range(1, 6)}
+    others = {f"other{i}.net": [] for i in range(3000)}
+    got = verdicts(spark, chain | others)
+    assert [got[f"hop{i}.org"] for i in range(1, 6)] == ["block"] * 4 + ["allow"]
+
+
 # -- toxicity -----------------------------------------------------------------------------------
 
 def brute_segments(scores, low, high):
