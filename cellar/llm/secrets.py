@@ -114,23 +114,32 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
     return [(a, b, name, score) for (a, b), (score, name) in best.items()]
 
 
+def _quoted_value(text: str, found: re.Match) -> tuple[int, int] | None:
+    """All of the quoted value that an assignment pattern found the start of."""
+    value = _QUOTED.match(text, found.start(1) - 1)
+    return value.span(value.lastindex) if value else None
+
+
 def scan_text(text: str | None, least_score: float = 0.4) -> list[dict]:
     """Every credential span of one text, by start, then kind in the order of ``KINDS``."""
     if not text:
         return []
     found = []
     signs = "=" in text or ":" in text
-    if signs:
-        found += [("assign", *m.span(), True, None, 1.0)
-                  for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
+    assigned = [m for m in _ASSIGN.finditer(text) if len(m[1]) >= 6] if signs else []
+    found += [("assign", *m.span(), True, None, 1.0) for m in assigned]
     found += [("access", *m.span(), True, None, 1.0)
               for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span(), True, None, 1.0) for m in _HEX.finditer(text)]
     if signs:
+        # A password may hold characters that end its pattern; what follows up to the quote belongs to it.
+        covered = Covered((a, b) for _, a, b, *_ in found)
+        found += [("literal", *value, False, _name_before(text, _SIGN.search(text, m.start()).start(), 0), 1.0)
+                  for m in assigned if (value := _quoted_value(text, m)) and not covered.holds(*value)]
         covered = Covered((a, b) for _, a, b, *_ in found)
         found += [("literal", a, b, False, name, score)
                   for a, b, name, score in assigned_literals(text)
-                  if score >= least_score and not covered.touches(a, b)]
+                  if score >= least_score and not covered.holds(a, b)]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "base", "name", "score"), s)) for s in found]
 

@@ -5,7 +5,7 @@ array column; the helpers here turn such a column into counts and strings
 with Spark's own functions.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -46,3 +46,8 @@ class Covered:
     def touches(self, start: int, end: int) -> bool:
         before = bisect_left(self.starts, end) - 1
         return before >= 0 and self.ends[before] > start
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether all of a stretch is covered."""
+        before = bisect_right(self.starts, start) - 1
+        return before >= 0 and self.ends[before] >= end

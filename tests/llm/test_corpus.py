@@ -53,6 +53,14 @@ def test_redaction_joins_overlaps(spark):
     assert out == ['é [secret]" end', None, "clean"]
 
 
+@pytest.mark.parametrize("line", [
+    'password = "Tr0ub4dor&3Zx9kQ"', "dbpassword: 'correct horse battery'", '"api_key": "abcdef!x"'])
+def test_redaction_masks_all_of_a_quoted_credential(spark, line):
+    found = secrets.find_secrets(documents(spark, [line + ' note = "kept"']), into="found")
+    out = found.select(secrets.redact(F.col("text"), F.col("found"))).first()[0]
+    assert re.fullmatch(r"""["db]*\[secret\]["'] note = "kept\"""", out), out
+
+
 # -- personal data -----------------------------------------------------------------------
 
 def test_personal_patterns():
