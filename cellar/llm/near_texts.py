@@ -128,9 +128,10 @@ def similar_sets(payloads: list[bytes], threshold: float) -> np.ndarray:
 
 def join_near_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5,
                     target_recall: float = 0.995) -> DataFrame:
-    """(doc_id, node, class_id, n_links) for each row of ``docs`` (doc_id, text).
+    """(doc_id, node, root, class_id, n_links) for each row of ``docs`` (doc_id, text).
 
-    ``node`` is the text's MD5 digest, NULL for a text without words.
+    ``node`` is the text's MD5 digest and ``root`` the digest that stands for its
+    class; both are NULL for a text without words.
     ``n_links`` is how many other rows have a text at least this similar;
     ``class_id`` is the smallest doc_id that links lead to, the row's own included.
     """
@@ -147,7 +148,10 @@ def join_near_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5,
 
 
 def summarise(rows: DataFrame, links: DataFrame, row_id: str, group_id: str) -> DataFrame:
-    """(row id, node, group id, n_links) per row, from nodes' link counts and the groups that links tie."""
+    """(row id, node, root, group id, n_links) per row, from nodes' link counts and the groups that links tie.
+
+    ``root`` is one node of the group, so it tells groups apart whose rows have no id or share one.
+    """
     totals = links.groupBy("node").agg(F.sum("n_links").alias("others"))
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     nodes = rows.where("node is not null").groupBy("node").agg(
@@ -156,19 +160,19 @@ def summarise(rows: DataFrame, links: DataFrame, row_id: str, group_id: str) ->
         "node", "first", F.coalesce("root", "node").alias("root"),
         (F.col("weight") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
     groups = placed.groupBy("root").agg(F.min("first").alias(group_id))
-    known = placed.join(groups, "root").select("node", group_id, "n_links")
+    known = placed.join(groups, "root").select("node", "root", group_id, "n_links")
     return rows.join(known, "node", "left").select(
-        row_id, "node", F.coalesce(group_id, row_id).alias(group_id), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        row_id, "node", "root", F.coalesce(group_id, row_id).alias(group_id), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """``docs`` with one row per class of similar texts: the one with the smallest doc_id.
 
-    Texts without words all stay.
+    Texts without words all stay, and so do different texts whose doc_id is NULL or the same.
     """
     joined = join_near_texts(docs, threshold, words)
     first = joined.where(F.col("node").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(
-        "doc_id").agg(F.min("node").alias("node"))
+        "root", "doc_id").agg(F.min("node").alias("node"))
     digest = F.unhex(F.md5("text"))
     worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("__node", digest)
     kept = worded.alias("d").join(

@@ -131,6 +131,13 @@ def test_text_links_match_brute_force(spark):
     assert kept.count() == len({r.class_id for r in got})
 
 
+def test_unrelated_texts_stay_without_ids_of_their_own(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(60)) for topic in ("tea", "rail", "moss")]
+    rows = [(i, t) for i in (None, 7) for t in texts[:2]] + [(None, texts[2]), (None, texts[2] + " end"), (7, "x y")]
+    kept = near_texts.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.split()[0]) for r in kept) == [(0, "moss0"), (7, "rail0"), (7, "tea0"), (7, "x")]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((40, 16))
