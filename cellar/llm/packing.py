@@ -1,11 +1,12 @@
 """Pack documents into fixed-length token sequences with a controlled mixture.
 
 Each source is a queue of tokens: its documents one after the other, each ended
-by a separator. Windows are filled by deficit round-robin. In every window a
-source is owed its target share of the window; it is served whole tokens, and
-the fraction it is still owed carries over to the next window. A queue that has
-run dry leaves its share to the others, so all tokens are packed and every
-window before that point holds the target proportions.
+by a separator. Windows, one sequence long, are filled by deficit round-robin. In
+every window a source is owed its target share of the window. It is served in
+whole chunks, so that documents are not cut into crumbs, and what it is still
+owed carries over to the next window. So at the end of any window each source is
+within about a chunk of its target, and sources take turns at being served early. A
+queue that has run dry leaves its share to the others, so all tokens are packed.
 
 What a source has been served after ``w`` windows depends only on ``w`` and on
 the sources' totals. So each task places its own documents by arithmetic,
@@ -100,8 +101,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, separator: int = 0) -> DataFr
 class Schedule:
     """How many tokens each source has been served after any number of windows."""
 
-    def __init__(self, totals: list[int], targets: list[float], window: int):
-        self.window, self.totals = window, np.array(totals, np.int64)
+    def __init__(self, totals: list[int], targets: list[float], window: int, chunk: int = 1):
+        self.window, self.chunk, self.totals = window, chunk, np.array(totals, np.int64)
+        # Sources with equal shares would all be due in the same window; a head start spreads them.
+        self.ahead = np.arange(len(totals)) * chunk // max(1, len(totals))
         left, weight = self.totals.astype(float), np.array(targets, float)
         weight = np.where(left > 0, np.maximum(weight, 1e-9), 0)
         # Between two moments at which a queue runs dry, service is a straight line.
@@ -115,39 +118,57 @@ class Schedule:
             served.append(self.totals - left)
         self.times, self.served_at = np.array(times), np.array(served)
         self.windows = int(np.ceil(times[-1])) + 1
-
-        self._known: dict[int, np.ndarray] = {}
+        self._blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _block(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """For 64 windows: tokens served before each, and what to add to a place in a queue to get its position."""
+        if number not in self._blocks:
+            if len(self._blocks) * 64 * len(self.totals) > 4_000_000:
+                self._blocks.clear()
+            windows = np.arange(number * 64, number * 64 + 65)
+            owed = np.stack([np.interp(windows, self.times, s) for s in self.served_at.T], axis=1)
+            due = np.floor(owed + 1e-6).astype(np.int64)
+            served = np.minimum((due + self.ahead) // self.chunk * self.chunk, self.totals)
+            served = np.where((due >= self.totals) | (windows >= self.windows - 1)[:, None], self.totals, served)
+            # A window begins after everything served so far; sources take turns in order.
+            share = np.diff(served, axis=0)
+            start = served[:-1].sum(1, keepdims=True) + np.cumsum(share, axis=1) - share
+            self._blocks[number] = served, start - served[:-1]
+        return self._blocks[number]
 
     def served(self, windows: int) -> np.ndarray:
-        """Whole tokens of each source after so many windows; what is owed in fractions waits."""
-        if windows >= self.windows - 1:
-            return self.totals
-        if windows not in self._known:
-            owed = np.array([np.interp(windows, self.times, s) for s in self.served_at.T])
-            self._known[windows] = np.minimum(np.floor(owed + 1e-6), self.totals).astype(np.int64)
-        return self._known[windows]
+        """Tokens of each source after so many windows; what is owed beyond whole chunks waits."""
+        return self._block(windows // 64)[0][windows % 64]
+
+    def _first_window(self, source: int, at: int) -> int:
+        """A window shortly before the one that serves a token."""
+        due = (at // self.chunk + 1) * self.chunk - self.ahead[source]
+        due = min(due, self.totals[source]) - 0.5
+        return max(0, int(np.interp(due, self.served_at[:, source], self.times)) - 2)
 
     def place(self, source: int, start: int, length: int) -> Iterator[tuple[int, int, int]]:
         """Where tokens ``start`` to ``start + length`` of a source go: (skipped, count, position)."""
         end, at = start + length, start
-        window = max(0, int(np.interp(start, self.served_at[:, source], self.times)) - 2)
+        window = self._first_window(source, at)
         while at < end:
-            before, after = self.served(window), self.served(window + 1)
-            count = min(end, int(after[source])) - at
+            served, shift = self._block(window // 64)
+            count = min(end, int(served[window % 64 + 1, source])) - at
             if count > 0:
-                # The window begins after everything served so far; sources take turns in order.
-                turn = int((after - before)[:source].sum())
-                yield at - start, count, int(before.sum()) + turn + at - int(before[source])
+                yield at - start, count, at + int(shift[window % 64, source])
                 at += count
+                window = max(window, self._first_window(source, at) - 1) if at < end else window
             window += 1
 
 
 def pack(docs: DataFrame, tokenizer_file: str, targets: dict[str | None, float] | None = None,
-         length: int = 1024, window: int = 1 << 20, broadcast_rows: int = 1_000_000) -> DataFrame:
+         length: int = 1024, window: int | None = None, chunk: int = 256,
+         broadcast_rows: int = 1_000_000) -> DataFrame:
     """Pieces of documents with their place in sequences of ``length`` tokens.
 
     ``docs`` needs doc_id, source and text. ``targets`` gives each source's share
-    of a window; without it, sources keep the shares they have in the corpus.
+    of a window; without it, sources keep the shares they have in the corpus. A
+    window is one sequence unless given, and sources are served ``chunk`` tokens
+    at a time.
     The source names and totals are held by every task, so ``source`` should
     name data sets, not single sites.
     """
@@ -156,7 +177,7 @@ def pack(docs: DataFrame, tokenizer_file: str, targets: dict[str | None, float]
     totals = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.asc_nulls_last("source")).collect()
     order = {r.source: i for i, r in enumerate(totals)}
     shares = [r.n if targets is None else targets.get(r.source, 0.0) for r in totals]
-    schedule = Schedule([r.n for r in totals], shares, window)
+    schedule = Schedule([r.n for r in totals], shares, window or length, chunk)
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     # One row per source and partition: sent to every task while it is small, so tokens stay put.

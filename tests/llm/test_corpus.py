@@ -196,6 +196,26 @@ def test_windows_hold_target_shares():
     assert schedule.served(schedule.windows).tolist() == [6_000, 3_000, 1_000]
 
 
+def test_sequences_hold_target_shares_in_whole_chunks():
+    totals = np.array([36_000, *[4_000] * 15, 3_999, 10, 0])
+    schedule = packing.Schedule(totals.tolist(), totals.tolist(), window=1024, chunk=256)
+    for n in range(schedule.windows):
+        served = schedule.served(n)
+        assert np.abs(served - totals * min(1, n * 1024 / totals.sum())).max() <= 257
+    where = np.concatenate([np.arange(position, position + count) for source, total in enumerate(totals)
+                            for at in range(0, total, 700)
+                            for _, count, position in schedule.place(source, at, min(700, total - at))])
+    assert np.array_equal(np.sort(where), np.arange(totals.sum()))
+
+
+@needs_tokenizer
+def test_small_tables_are_mixed(spark):
+    rows = [(i, f"s{i % 2}", "plain words " * 200) for i in range(40)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, source string, text string"), TOKENIZER)
+    mixed = pieces.groupBy("sequence_id").agg(F.countDistinct("source").alias("n")).where("n = 2").count()
+    assert mixed >= pieces.agg(F.max("sequence_id")).first()[0]
+
+
 # -- web pages ----------------------------------------------------------------------------------
 
 def test_archive_round_trip(spark):
