@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.integer_vectors import is_finite, whole_numbers
@@ -101,10 +101,10 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 40, rounds: int = 5, com
     digests = spark.createDataFrame(
         [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())],
         "cluster int, centroid_sha256 string")
-    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
-    # One row per cluster, so at most ``clusters`` rows are sent to every task.
-    return placed.join(F.broadcast(spread.join(digests, "cluster").join(F.broadcast(total))), "cluster").select(
+    # One row per cluster: at most ``clusters`` rows stand in the window and are sent to every task.
+    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return placed.join(F.broadcast(spread.join(digests, "cluster")), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
