@@ -55,10 +55,11 @@ class LoadFailed(RuntimeError):
 
 
 def log_row(warehouse: Warehouse, table_name: str, start: dt.datetime, end: dt.datetime,
-            user: str, status: str, records: int) -> None:
+            user: str, status: str, *records: int) -> None:
+    """Append one row per number of processed records."""
     next_run = end + dt.timedelta(days=1) if status == COMPLETED else None
-    row = [(table_name, start, end, user, status, next_run, int(records))]
-    df = warehouse.spark.createDataFrame(row, LOAD_LOG_SCHEMA)
+    rows = [(table_name, start, end, user, status, next_run, int(n)) for n in records]
+    df = warehouse.spark.createDataFrame(rows, LOAD_LOG_SCHEMA)
     warehouse.append(df, LOAD_LOG_TABLE)
 
 
@@ -84,5 +85,20 @@ def run_load(warehouse: Warehouse, table_name: str, load, clock: RunClock,
     return result
 
 
+def run_loads(warehouse: Warehouse, table_name: str, load, clock: RunClock) -> list[int]:
+    """Run one ``load()`` that stands for several, and log one row for each count it returns.
+
+    If it fails, one failed row is logged and the error raised.
+    """
+    start = clock.now()
+    try:
+        records = load()
+    except Exception:
+        log_row(warehouse, table_name, start, clock.now(), clock.user, FAILED, 0)
+        raise
+    log_row(warehouse, table_name, start, clock.now(), clock.user, COMPLETED, *records)
+    return records
+
+
 def read_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOAD_LOG_TABLE)

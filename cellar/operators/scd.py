@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.functions import parsing as P
-from cellar.operators.keys import max_key, number_rows
+from cellar.operators.keys import backfill_keys, max_key, number_rows
+from cellar.session import materialize
 
 AUDIT = ("created_at", "created_by", "updated_at")
 VALID_FROM, VALID_TO = "valid_from", "valid_to"
@@ -145,41 +146,54 @@ def open_end() -> Column:
     return P.timestamp_lit(P.OPEN_END)
 
 
-def history_step(history: DataFrame | None, snapshot: DataFrame, key: list[str],
-                 tracked: list[str], carried: list[str], at: dt.datetime,
-                 key_col: str) -> DataFrame:
-    """Apply one accepted snapshot at instant ``at`` to a type-2 version table.
+def rebuild_history(history: DataFrame | None, observed: DataFrame, key: list[str],
+                    tracked: list[str], carried: list[str], at: str, since: dt.datetime,
+                    key_col: str) -> DataFrame:
+    """A type-2 version table with everything observed from ``since`` on worked in, in one pass.
 
-    A key without an open version opens one from ``at``. An open version
-    whose tracked values differ (NULLs equal) closes at ``at`` and a new one
-    opens. Absent keys and untracked changes change nothing. Versions are
-    half-open [valid_from, valid_to); open ones end at 9999-12-31. New
-    versions are keyed after the stored maximum in natural-key order, so keys
-    follow (valid_from, natural key).
+    ``observed`` has one row per key and instant ``at``. A version starts where a key
+    is first seen or its tracked values differ from those seen before (NULLs equal), and
+    lasts until the next one. Absent keys and untracked changes change nothing. Versions are
+    half-open [valid_from, valid_to); open ones end at 9999-12-31.
+
+    Stored versions keep their surrogate keys; new ones follow the greatest, ordered by
+    (valid_from, natural key). Versions that start at the newest stored instant are
+    numbered anew when ``since`` is that instant, as its snapshot is still arriving.
     """
     values = [*key, *tracked, *carried]
-    snap = snapshot.select(*values)
-    stamp = P.timestamp_lit(at)
-    if history is None:
-        opened = snap.withColumns({VALID_FROM: stamp, VALID_TO: open_end()})
-        return number_rows(opened, key, key_col).select(key_col, *values, VALID_FROM, VALID_TO)
-    is_open = F.col(VALID_TO) == open_end()
-    open_v = history.where(is_open)
-    closed_v = history.where(~is_open)
-    h, s = open_v.alias("h"), snap.select(*key, *tracked).alias("s")
-    cond = [F.col(f"h.`{k}`") == F.col(f"s.`{k}`") for k in key]
-    j = h.join(s, cond, "left")
-    change = F.col(f"s.`{key[0]}`").isNotNull() & differs("h", "s", tracked)
-    still_open = j.select(
-        *[F.col(f"h.`{c}`").alias(c) for c in history.columns if c != VALID_TO],
-        F.when(change, stamp).otherwise(F.col(f"h.`{VALID_TO}`")).alias(VALID_TO))
-    changed_keys = j.where(change).select(*[F.col(f"h.`{k}`").alias(k) for k in key])
-    unopened = snap.join(open_v.select(*key), key, "left_anti")
-    reopened = snap.join(changed_keys, key, "left_semi")
-    fresh = unopened.unionByName(reopened).withColumns({VALID_FROM: stamp, VALID_TO: open_end()})
-    fresh = number_rows(fresh, key, key_col, start=max_key(history, key_col) + 1)
-    return (closed_v.unionByName(still_open.select(*history.columns))
-            .unionByName(fresh.select(*history.columns)))
+    columns = [key_col, *values, VALID_FROM]
+    rows = observed.select(F.lit(None).cast("long").alias(key_col), *values, F.col(at).alias(VALID_FROM))
+    replaced = None
+    if history is not None:
+        first = P.timestamp_lit(since)
+        rows = history.where(F.col(VALID_FROM) < first).select(*columns).unionByName(rows)
+        newest = history.agg(F.max(VALID_FROM)).first()[0]
+        if newest is not None and newest > since:
+            replaced = history.where(F.col(VALID_FROM) >= first).select(F.col(key_col).alias("__stored"), *key, VALID_FROM)
+    over = Window.partitionBy(*key).orderBy(VALID_FROM)
+    before = F.lag(F.struct(*tracked)).over(over)
+    starts = rows.withColumn("__same", before.eqNullSafe(F.struct(*tracked))).where(~F.col("__same"))
+    versions = starts.select(*columns, F.coalesce(F.lead(VALID_FROM).over(over), open_end()).alias(VALID_TO))
+    if replaced is not None:
+        versions = versions.join(replaced, [*key, VALID_FROM], "left").withColumn(
+            key_col, F.coalesce(key_col, "__stored")).select(*columns, VALID_TO)
+    versions = materialize(versions)  # read once for the versions with keys and once for those without
+    return backfill_keys(versions, key_col, [VALID_FROM, *key], dtype="long",
+                         start_after=max_key(history if replaced is not None else versions, key_col))
+
+
+def history_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Versions that a correction ``added``, ``removed`` or ``changed``, told apart by key and valid_from.
+
+    Shows each version as it is after the correction, or as it was if it was removed.
+    """
+    place = [*key, VALID_FROM]
+    values = [c for c in after.columns if c not in place]
+    b, a = before.select(*place, F.struct(*values).alias("b")), after.select(*place, F.struct(*values).alias("a"))
+    change = (F.when(F.col("b").isNull(), "added").when(F.col("a").isNull(), "removed")
+              .when(~F.col("a").eqNullSafe(F.col("b")), "changed"))
+    return a.join(b, place, "full").withColumn("change", change).where("change is not null").select(
+        *place, "change", *[F.coalesce("a", "b")[c].alias(c) for c in values])
 
 
 def as_of(history: DataFrame, at: dt.datetime) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions import parsing as P
-from cellar.operators.load_log import RunClock, run_load
-from cellar.operators.scd import VALID_FROM, VALID_TO, history_step
+from cellar.operators.load_log import RunClock
+from cellar.operators.scd import VALID_FROM, VALID_TO
 from cellar.plans import sql_text as S
-from cellar.plans.outlets import snapshot_instants
+from cellar.plans.histories import HistorySpec, load_snapshots
 from cellar.plans.silver import cleaned
 from cellar.plans.tables import read_source
 from cellar.session import materialize
@@ -19,34 +19,27 @@ CUSTOMER_HISTORY = "customer_history"
 CUSTOMER_TRACKED = ["customername", "countrycode", "zonecode", "statecode"]
 
 
-def customer_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                          clock: RunClock | None = None) -> DataFrame:
-    """Type-2 history of customers' names and geography, one step and one log row per extract.
+def customer_versions(raw: DataFrame) -> tuple[DataFrame, None]:
+    """One row of tracked values per customer and extract; none is rejected.
 
-    Extracts up to the newest stored version are taken as applied. If an extract
-    holds differing rows for one customer, the first in column order counts.
+    If an extract holds differing rows for one customer, the first in column order counts.
     """
-    warehouse, clock = warehouse or Warehouse.fresh(spark), clock or RunClock()
-    raw = read_source(spark, source_dir, "customer_extracts")
     columns = {c.lower(): c for c in raw.columns}
     text = [P.text_or_unknown(columns[c]).alias(c) for c in ["customercode", *CUSTOMER_TRACKED]]
-    rows = raw.select("extracted_at", *text).groupBy("extracted_at", "customercode").agg(
-        F.min(F.struct(*CUSTOMER_TRACKED)).alias("first")).select("extracted_at", "customercode", "first.*")
-    rows = materialize(rows)
-    stored = warehouse.read_or_none(CUSTOMER_HISTORY)
-    done = stored.agg(F.max(VALID_FROM)).first()[0] if stored is not None else None
+    return raw.select("extracted_at", *text).groupBy("extracted_at", "customercode").agg(
+        F.min(F.struct(*CUSTOMER_TRACKED)).alias("first")).select("extracted_at", "customercode", "first.*"), None
+
+
+CUSTOMERS = HistorySpec(CUSTOMER_HISTORY, "customer_master_key", ["customercode"], CUSTOMER_TRACKED, [], customer_versions)
 
-    def step(at):
-        extract = rows.where(F.col("extracted_at") == P.timestamp_lit(at)).drop("extracted_at")
-        history = warehouse.read_or_none(CUSTOMER_HISTORY)
-        return warehouse.replace(history_step(history, extract, ["customercode"], CUSTOMER_TRACKED, [], at,
-                                              "customer_master_key"), CUSTOMER_HISTORY)
 
-    for at in snapshot_instants(rows.where(F.col("extracted_at").isNotNull())):
-        if done is None or at > done:
-            run_load(warehouse, CUSTOMER_HISTORY, lambda at=at: step(at), clock)
+def customer_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                          clock: RunClock | None = None) -> DataFrame:
+    """Type-2 history of customers' names and geography, with one log row per extract."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    load_snapshots(warehouse, CUSTOMERS, read_source(spark, source_dir, "customer_extracts"), clock or RunClock())
     return warehouse.read(CUSTOMER_HISTORY).select(
-        F.col("customer_master_key").cast("long"), "customercode", *CUSTOMER_TRACKED, VALID_FROM, VALID_TO)
+        "customer_master_key", "customercode", *CUSTOMER_TRACKED, VALID_FROM, VALID_TO)
 
 
 def outlet_geography_coverage(spark: SparkSession, source_dir: str,

@@ -9,6 +9,7 @@ from cellar.functions import parsing as P
 from cellar.operators.load_log import RunClock
 from cellar.operators.loads import incremental_load
 from cellar.plans import outlets, quality, reports
+from cellar.plans.histories import snapshot_instants
 from cellar.sources.warehouse import Warehouse
 from cellar.streaming.jobs import DAILY_TABLE, daily_volume_step
 from cellar.plans.tables import read_source
@@ -78,7 +79,7 @@ def test_one_outlet_snapshot_in_two_batches(spark, sf0001):
     first = F.xxhash64("OUTLET_KEY") % 2 == 0
     split, whole = Warehouse.fresh(spark), Warehouse.fresh(spark)
     clock = RunClock()
-    for at in outlets.snapshot_instants(raw)[:2]:
+    for at in snapshot_instants(raw)[:2]:
         part = raw.where(F.col("extracted_at") == P.timestamp_lit(at))
         outlets.apply_arriving(whole, part, clock)
         outlets.apply_arriving(split, part.where(first), clock)

@@ -2,8 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cellar.operators.scd import (change_events, history_step, initial_dimension,
-                                  merge_dimension, update_where)
+from cellar.functions import parsing as P
+from cellar.operators.scd import (change_events, initial_dimension, merge_dimension, rebuild_history,
+                                  update_where)
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 1, 11, 12)
@@ -44,8 +45,9 @@ def test_stamp_only_merge(spark):
 def test_type2_history(spark):
     first = spark.createDataFrame([("A", "Alpha", "N"), ("B", "Beta", "N"), ("C", "Gamma", "N")],
                                   "code string, name string, state string")
-    h = history_step(None, first, ["code"], ["name"], ["state"], T0, "k")
-    h = history_step(h, _source(spark), ["code"], ["name"], ["state"], T1, "k")
+    seen = lambda rows, at: rows.withColumn("at", P.timestamp_lit(at))
+    h = rebuild_history(None, seen(first, T0), ["code"], ["name"], ["state"], "at", T0, "k")
+    h = rebuild_history(h, seen(_source(spark), T1), ["code"], ["name"], ["state"], "at", T1, "k")
     got = sorted(tuple(r) for r in h.select("k", "code", "name", "state", "valid_from",
                                             "valid_to").collect())
     assert got == [(1, "A", "Alpha", "N", T0, OPEN), (2, "B", "Beta", "N", T0, T1),
