@@ -2,9 +2,11 @@
 
 Each text gets a signature of MinHash values, dealt out to several tries. Two
 texts are candidates when they stand under the same node in one of the tries.
-Matching starts from full-length prefixes and shortens them until texts at the
-threshold meet in some trie with the target probability. Candidates are then
-compared by the exact Jaccard similarity of their shingle sets.
+Prefixes start at full length and are shortened where that finds more: first
+under nodes with few texts, which cost little to compare, then for each text under its least
+crowded nodes, until texts at the threshold meet in some trie with the target
+probability. So phrases that very many texts share keep long prefixes. Candidates are
+then compared by the exact Jaccard similarity of their shingle sets.
 
 Identical texts are one entry in the tries and count as linked with each other.
 A text without words links with nothing, not even with its copies. Links are
@@ -22,17 +24,26 @@ from pyspark.sql import functions as F
 from cellar.llm.bucket_links import bucket_links, crowded_buckets
 from cellar.llm.components import connected_components
 from cellar.llm.shingles import shingle_hashes
+from cellar.llm.skew import join_spread
 from cellar.session import materialize
 
 TRIES, DEPTH = 16, 8
+# Prefixes are always shortened under nodes with up to this many texts.
+CROWD = 256
 
 
-def prefix_length(threshold: float, target_recall: float, tries: int = TRIES, depth: int = DEPTH) -> int:
-    """The longest prefix with which pairs at the threshold meet often enough."""
+def prefix_plan(threshold: float, target_recall: float, tries: int = TRIES, depth: int = DEPTH) -> tuple[int, int]:
+    """How long a shortened prefix is, and in how many tries a text needs it.
+
+    The length is the greatest with which pairs at the threshold meet often enough. With the others
+    at full length, some tries fewer than all do.
+    """
+    missed = lambda length: 1 - threshold ** length
     for length in range(depth, 1, -1):
-        if 1 - (1 - threshold ** length) ** tries >= target_recall:
-            return length
-    return 1
+        for needed in range(tries + 1):
+            if missed(length) ** needed * missed(depth) ** (tries - needed) <= 1 - target_recall:
+                return length, needed
+    return 1, tries
 
 
 def _signatures(texts: pa.Array, words: int, seed: int = 11) -> np.ndarray:
@@ -54,25 +65,46 @@ def _signatures(texts: pa.Array, words: int, seed: int = 11) -> np.ndarray:
 
 
 def _sign(docs: DataFrame, words: int, length: int) -> DataFrame:
-    """(doc_id, node, keys): the text's digest and its trie nodes at the prefix length."""
+    """(doc_id, node, short, full): the text's digest, and its trie nodes at two prefix lengths."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 ids, texts = (c.slice(at, 512) for c in batch.columns)
                 signature = _signatures(texts, words).reshape(len(texts), TRIES, DEPTH)
                 worded = (signature != 0xFFFFFFFF).any((1, 2))
-                prefix = signature[:, :, :length].astype(np.uint64)
-                key = np.zeros(prefix.shape[:2], np.uint64)
-                for i in range(length):
-                    key = (key ^ prefix[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+                key = np.tile(np.arange(TRIES, dtype=np.uint64), (len(texts), 1))
+                keys = []
+                for i in range(DEPTH):
+                    key = (key ^ signature[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
                     key ^= key >> np.uint64(32)
+                    if i + 1 in (length, DEPTH):
+                        keys.append(pa.ListArray.from_arrays(
+                            pa.array(np.arange(0, key.size + 1, TRIES), pa.int32()), pa.array(key.view(np.int64).ravel())))
                 nodes = [hashlib.md5(t.encode()).digest() if w else None
                          for t, w in zip(texts.to_pylist(), worded)]
-                keys = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, key.size + 1, TRIES), pa.int32()), pa.array(key.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(nodes, pa.binary()), keys], ["doc_id", "node", "keys"])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(nodes, pa.binary()), keys[0], keys[-1]], ["doc_id", "node", "short", "full"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, "doc_id long, node binary, short array<long>, full array<long>")
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, node binary, keys array<long>")
+
+def shorten(texts: DataFrame, needed: int, crowd: int = CROWD) -> DataFrame:
+    """``texts`` (node, short, full, ...) with ``keys``: per trie, the node at the prefix length that is used there.
+
+    All texts under a node use the same length. It stays long if more than
+    ``crowd`` texts stand there and none of them needs it short to have ``needed`` short prefixes.
+    """
+    placed = texts.select("node", F.posexplode("short").alias("trie", "short"))
+    crowded = placed.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).withColumn("size", F.col("n"))
+    inside = materialize(join_spread(placed, crowded, "short", "n", [F.col("node")]).where("size is not null"))
+    least = F.array_sort(F.collect_list(F.struct("size", "short")))
+    opened = inside.groupBy("node").agg(least.alias("at")).select(F.explode(F.slice(
+        "at", F.lit(1), F.greatest(F.lit(0), F.size("at") - (TRIES - needed)))).alias("at")).select("at.short").distinct()
+    long = inside.join(opened, "short", "left_anti").groupBy("node").agg(F.collect_set("trie").alias("long"))
+    keys = F.when(F.col("long").isNull(), F.col("short")).otherwise(F.transform(
+        "short", lambda key, trie: F.when(F.array_contains("long", trie), F.get("full", trie)).otherwise(key)))
+    return texts.join(long, "node", "left").withColumn("keys", keys).drop("short", "full", "long")
 
 
 def _digest_filter(nodes: DataFrame) -> np.ndarray:
@@ -135,9 +167,10 @@ def join_near_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5,
     ``n_links`` is how many other rows have a text at least this similar;
     ``class_id`` is the smallest doc_id that links lead to, the row's own included.
     """
-    signed = materialize(_sign(docs, words, prefix_length(threshold, target_recall)))
-    nodes = signed.where("node is not null").groupBy("node").agg(
-        F.count(F.lit(1)).alias("weight"), F.first("keys").alias("keys"))
+    length, needed = prefix_plan(threshold, target_recall)
+    signed = materialize(_sign(docs, words, length))
+    nodes = materialize(shorten(signed.where("node is not null").groupBy("node").agg(
+        F.count(F.lit(1)).alias("weight"), F.first("short").alias("short"), F.first("full").alias("full")), needed))
     buckets = materialize(crowded_buckets(nodes))
     wanted = materialize(nodes.join(buckets.select("node").distinct(), "node"))
     # Only the shingles of candidates move between tasks, never the texts.

@@ -5,17 +5,18 @@ distance of at most 0.32. Each hash table projects them on random lines, cuts
 the lines into cells, and joins the cells into a bucket. Vectors that share a
 bucket in any table are compared by their exact cosine in double precision.
 
-With the default cells, lines and tables, a pair right at the threshold meets
-with a probability of 0.99, and closer pairs nearly always; unrelated vectors
-share a bucket about once in a million. More rows need more ``lines``, and
-more ``tables`` with them.
+A pair right at the threshold meets with the target probability, and closer pairs
+nearly always. The more vectors there are, the more lines a table has and the more tables
+there are, so that a vector meets about one unrelated vector whatever their number.
 
 Vectors that are NULL, all zero, or hold NULL or non-finite components link
 with nothing. Vectors of different lengths never link.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +53,29 @@ def same_direction(payloads: list[bytes], threshold: float) -> np.ndarray:
     return x @ x.T >= threshold * norms[:, None] * norms[None, :]
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = 56, lines: int = 24,
+def _same_cell(distance: float, cell: float) -> float:
+    """How likely one random line puts two vectors at this distance into one cell."""
+    t = cell / distance
+    return math.erf(t / math.sqrt(2)) - math.sqrt(2 / math.pi) / t * (1 - math.exp(-t * t / 2))
+
+
+def table_plan(rows: int, threshold: float, cell: float, target_recall: float) -> tuple[int, int]:
+    """Numbers of tables and of lines a table: the fewest with which a vector meets one unrelated one at most."""
+    near, far = _same_cell(math.sqrt(2 - 2 * threshold), cell), _same_cell(math.sqrt(2), cell)
+    for lines in count(1):
+        tables = math.ceil(math.log(1 - target_recall) / math.log1p(-near ** lines))
+        if rows * tables * far ** lines <= 1:
+            return tables, lines
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.95, target_recall: float = 0.99,
                  cells: float = 8.0) -> DataFrame:
     """(vec_id, component_id, n_links) for each row of ``vectors`` (vec_id, embedding).
 
     ``cells`` is the width of a cell in units of the largest distance that links.
     """
     cell = cells * float(np.sqrt(2 - 2 * threshold))
+    tables, lines = table_plan(vectors.count(), threshold, cell, target_recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

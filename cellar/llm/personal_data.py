@@ -18,6 +18,7 @@ an existing column with the output's name is replaced.
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ _CANDIDATE = re.compile(
     r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 _EDGES = "\"'`.,;:!?#*$%&|<>[]{}=/\\"
 _MARK = -30.0
+# Words labelled together; longer texts are read in several stretches, which bounds the memory.
+STRETCH = 1 << 14
 
 
 def passes_luhn(digits: str) -> bool:
@@ -99,19 +102,19 @@ class Word:
         self.label = 0
 
 
-def candidate_words(text: str, spans: list[tuple[str, int, int]]) -> list[Word]:
-    """The words the field labels; those inside a pattern's span carry its label."""
-    words = []
-    for m in _CANDIDATE.finditer(text):
-        joins = words and m.start() - words[-1].end <= 2
-        words.append(Word(text, *m.span(), words[-1].number + (not joins) if words else 0))
+def candidate_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[list[Word]]:
+    """The words the field labels, a stretch at a time; those inside a pattern's span carry its label."""
     by_label = {k: Covered((a, b) for kind, a, b in spans if kind == k) for k in KINDS}
-    for w in words:
-        for i, k in enumerate(KINDS, 1):
-            if by_label[k].touches(w.start, w.end):
-                w.label = i
-                break
-    return words
+    words, number, end = [], 0, -3
+    for m in _CANDIDATE.finditer(text):
+        number += m.start() - end > 2
+        words.append(w := Word(text, *m.span(), number))
+        end = w.end
+        w.label = next((i for i, k in enumerate(KINDS, 1) if by_label[k].touches(w.start, w.end)), 0)
+        if len(words) == STRETCH:
+            yield words
+            words = []
+    yield words
 
 
 class Potentials:
@@ -148,11 +151,19 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def label_marginals(words: list[Word], potentials: Potentials, rounds: int = 10) -> np.ndarray:
-    """Each word's label probabilities by loopy message passing over chain and skip edges."""
+def label_marginals(words: list[Word], potentials: Potentials, told: dict[str, np.ndarray] | None = None,
+                    rounds: int = 10) -> np.ndarray:
+    """Each word's label probabilities by loopy message passing over chain and skip edges.
+
+    ``told`` carries what earlier stretches of the text found to be personal data over
+    to its repeats in this stretch, and takes up what this one finds.
+    """
+    told = {} if told is None else told
     nodes = np.array([potentials.of(w) for w in words])
     ends, tables, last = [], [], {}
     for i, w in enumerate(words):
+        if w.twin in told and w.twin not in last:
+            nodes[i] += _log_sum(told[w.twin][:, None] + potentials.skip, 0)
         if i and words[i - 1].number == w.number:
             ends.append((i - 1, i))
             tables.append(potentials.step)
@@ -174,7 +185,10 @@ def label_marginals(words: list[Word], potentials: Potentials, rounds: int = 10)
             messages = 0.5 * messages + 0.5 * (sent - _log_sum(sent, 1)[:, None])
         nodes = nodes.copy()
         np.add.at(nodes, target, messages)
-    return np.exp(nodes - _log_sum(nodes, 1)[:, None])
+    marginals = nodes - _log_sum(nodes, 1)[:, None]
+    if len(words) == STRETCH:  # the text goes on
+        told.update((twin, marginals[i]) for twin, i in last.items() if marginals[i].argmax())
+    return np.exp(marginals)
 
 
 def scan_text(text: str | None, potentials: Potentials, least_score: float = 0.9) -> list[dict]:
@@ -183,11 +197,12 @@ def scan_text(text: str | None, potentials: Potentials, least_score: float = 0.9
         return []
     spans = pattern_spans(text)
     found = [(k, a, b, True, 1.0) for k, a, b in spans]
-    words = candidate_words(text, spans)
-    if any(not w.label for w in words):
-        marginals = label_marginals(words, potentials)
-        covered, run = Covered((a, b) for _, a, b in spans), None
-        for w, p in zip(words, marginals):
+    covered, run, told = Covered((a, b) for _, a, b in spans), None, {}
+    for words in candidate_words(text, spans):
+        # In a text of one stretch, words that all have labels need no look.
+        if not told and len(words) < STRETCH and all(w.label for w in words):
+            continue
+        for w, p in zip(words, label_marginals(words, potentials, told)):
             label = int(p.argmax())
             fits = (not w.label and label and p[label] >= least_score and w.start < w.end
                     and not covered.touches(w.start, w.end))
@@ -218,13 +233,14 @@ def learn_potentials(docs: DataFrame, text: str = "text", sample_rows: int = 20_
         for batch in batches:
             counts: Counter = Counter()
             for t in batch.column(0).to_pylist():
-                words = candidate_words(t, pattern_spans(t)) if t else []
-                for i, w in enumerate(words):
+                before = None
+                for w in chain.from_iterable(candidate_words(t, pattern_spans(t)) if t else ()):
                     counts["label", "", w.label] += 1
                     counts["shape", w.shape, w.label] += 1
                     counts["before", w.before, w.label] += 1
-                    if i and words[i - 1].number == w.number:
-                        counts["step", str(words[i - 1].label), w.label] += 1
+                    if before and before.number == w.number:
+                        counts["step", str(before.label), w.label] += 1
+                    before = w
             family, value, label = zip(*counts) if counts else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(family, pa.string()), pa.array(value, pa.string()),

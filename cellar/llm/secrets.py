@@ -36,7 +36,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGN = re.compile(r":=|=>|[=:]")
 _NAME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-.")
 _QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`""")
-_BARE = re.compile(r"\$?\{?([A-Za-z0-9+/_.=~-]++)\}?")
+# An equals sign can only pad the end of a bare value; elsewhere it assigns.
+_BARE = re.compile(r"\$?\{?([A-Za-z0-9+/_.~-]++={0,2}+)\}?")
 _JOIN = re.compile(r"[ \t]*\+?[ \t]*(?=[\"'])")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|dummy|your|todo|none|null|(.)\1{5}")
@@ -81,10 +82,19 @@ def _name_before(text: str, sign: int, floor: int) -> str:
     return text[i:end].strip("-.")
 
 
+class Literal:
+    """A value in the text, in one piece or joined from several, and the most sensitive name that it reaches."""
+
+    __slots__ = ("parts", "sensitive", "name")
+
+    def __init__(self, parts: list[tuple[int, int]]):
+        self.parts, self.sensitive, self.name = parts, 0.0, ""
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, name, score) of literals bound to sensitive names, directly or through others."""
-    bound: dict[str, list[tuple[int, int]]] = {}
-    best: dict[tuple[int, int], tuple[float, str]] = {}
+    bound: dict[str, Literal] = {}
+    literals: list[Literal] = []
     floor = 0
     for sign in _SIGN.finditer(text):
         if sign.start() < floor:
@@ -93,25 +103,31 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, float]]:
         at = sign.end()
         while at < len(text) and text[at] in " \t":
             at += 1
-        parts, value = [], _QUOTED.match(text, at)
+        parts, bare, value = [], None, _QUOTED.match(text, at)
         while value:
             parts.append(value.span(value.lastindex))
             floor = value.end()
             more = _JOIN.match(text, floor)
             value = _QUOTED.match(text, more.end()) if more else None
         if not parts and (bare := _BARE.match(text, at)):
-            # A name that was bound before stands for its literals.
-            parts = bound.get(bare[1]) or [bare.span(1)]
+            parts = [bare.span(1)]
         if not name or not parts:
             continue
-        bound[name] = parts
+        # A name that was bound before stands for its literal.
+        literal = bound.get(bare[1]) if bare else None
+        if literal is None:
+            literal = Literal(parts)
+            literals.append(literal)
+        bound[name] = literal
         sensitive = name_score(name)
-        if sensitive:
-            whole = literal_score("".join(text[a:b] for a, b in parts))
-            for part in parts:
-                if sensitive * whole > best.get(part, (0.0, ""))[0]:
-                    best[part] = (sensitive * whole, name)
-    return [(a, b, name, score) for (a, b), (score, name) in best.items()]
+        if sensitive > literal.sensitive:
+            literal.sensitive, literal.name = sensitive, name
+    found = []
+    for literal in literals:  # each is read once, however many names it has
+        if literal.sensitive:
+            score = literal.sensitive * literal_score("".join(text[a:b] for a, b in literal.parts))
+            found += [(a, b, literal.name, score) for a, b in literal.parts if score]
+    return found
 
 
 def _quoted_value(text: str, found: re.Match) -> tuple[int, int] | None:
@@ -163,19 +179,19 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
     ``spans`` must be sorted by start, as ``find_secrets`` returns them.
     """
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        kept = F.substring(text, (done["at"] + 1).cast("int"),
-                           (span["start"] - done["at"]).cast("int"))
-        return F.struct(
-            F.when(fresh, F.concat(done["out"], kept, F.lit(mark))).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], span["end"]).alias("at"))
-
-    redacted = F.aggregate(spans, begin, step, lambda done: F.concat(
-        done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, redacted).otherwise(text)
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for t, marks in zip(texts.to_pylist(), found.to_pylist()):
+            pieces, at = [], 0
+            for span in marks or ():
+                if span["start"] >= at:
+                    pieces += [t[at:span["start"]], mark]
+                at = max(at, span["end"])
+            out.append(t if not pieces else "".join([*pieces, t[at:]]))
+        return pa.array(out, pa.string())
+
+    return masked(text, spans)
 
 
 def secret_report(spark, source_dir: str) -> DataFrame:

@@ -99,8 +99,8 @@ def scan_words(text: str, scores: dict[str, float]) -> tuple[int, list[tuple[int
 
 
 def _word_scores(train: DataFrame, prior: float, z: float, least_effect: float
-                 ) -> tuple[dict[str, float], float, float]:
-    """Scored words, with the rates at which harmless text holds them (as decay and density)."""
+                 ) -> tuple[dict[str, float], float]:
+    """Scored words, with the rate at which the scores of harmless passages thin out."""
     words = F.array_remove(F.split(F.lower("text"), r"[\P{L}]+"), "")
     pairs = (train.select("toxic", words.alias("words"))
              .select("toxic", F.explode(F.arrays_zip(
@@ -125,7 +125,7 @@ def _word_scores(train: DataFrame, prior: float, z: float, least_effect: float
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (middle, high) if (p * np.exp(np.minimum(middle * s, 700))).sum() < 1 else (low, middle)
-    return scores, min(low, 3.0), nb
+    return scores, min(low, 3.0)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -159,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000, prior: flo
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     train = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
              .where(F.col("text").isNotNull()).dropDuplicates(["text"]))
-    scores, decay, harmless_words = _word_scores(train, prior, z, least_effect)
+    scores, decay = _word_scores(train, prior, z, least_effect)
 
     @F.arrow_udf(SCANNED_TYPE)
     def scan(texts: pa.Array) -> pa.Array:
@@ -172,7 +172,8 @@ def fit(docs: DataFrame, labels: DataFrame, train_rows: int = 20_000, prior: flo
     # Density: segments above a middling score per harmless word, scaled back to score zero.
     floor = 1.0
     chance = sum(x.score >= floor for r in rows if not r.toxic for x in r.s.passages)
-    density = (chance + 0.5) / harmless_words * math.exp(decay * floor)
+    harmless_words = sum(r.s.words for r in rows if not r.toxic)
+    density = (chance + 0.5) / max(1, harmless_words) * math.exp(decay * floor)
     model = ToxicityModel(scores, decay, density)
     x = np.array([model.evidence(r.s.words, [tuple(s) for s in r.s.passages]) for r in rows])
     slope, offset = _logistic(np.minimum(x, 50.0), np.array([r.toxic for r in rows], float))

@@ -5,7 +5,8 @@ subdomains, and the longest rule that fits decides. Hosts whose pages the rules
 allow are trusted seeds, hosts whose pages they block are distrusted seeds.
 Trust follows the links between hosts (personalised PageRank); distrust follows
 them backwards, to hosts whose links lead to blocked ones. A page without a rule is
-blocked when its host gathers enough distrust and more of it than trust.
+blocked when its host gathers enough distrust. A host that trusted ones link to needs up
+to half as much again, so links from others never clear one that links to blocked hosts alone.
 
 Everything is a DataFrame operation. A NULL url, or one without ``://``, has an
 empty host and path; no rule covers it and it is allowed.
@@ -14,6 +15,7 @@ empty host and path; no rule covers it and it is allowed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellar.llm.skew import join_spread
 from cellar.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,9 +74,9 @@ def spread(seeds: DataFrame, links: DataFrame, follow: float = 0.85, tolerance:
     is its seed and, for the rest up to 1, the mean distrust of what it links to;
     so it does not matter how many others link there too.
 
-    Rounds go on until one can't raise any host by more than the tolerance, however
+    Rounds go on until one raises no host by more than the tolerance, however
     many hosts have settled. Links pass on less than they get, so the number of
-    rounds grows with the logarithm of the number of hosts at most. Each round is
+    rounds does not depend on the number of hosts in a chain. Each round is
     written out, so a lost executor costs one round.
     """
     total = links.groupBy("source").agg(F.sum("n").alias("all"))
@@ -95,9 +97,7 @@ def spread(seeds: DataFrame, links: DataFrame, follow: float = 0.85, tolerance:
             scores.select("kind", "host", "seed", "score", none.alias("passed")).unionByName(passed)
             .groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("seed", "score", "passed")])
             .select("kind", "host", "seed", (F.col("score") + gain).alias("score"), gain.alias("gained")))
-        # Distrust is a mean, so no host gains more than the others did. Trust from many hosts can meet in one.
-        left = scores.agg(F.max(F.when(distrust, F.col("gained"))), F.sum(F.when(~distrust, F.col("gained")))).first()
-        if max(x or 0.0 for x in left) <= tolerance:
+        if (scores.agg(F.max("gained")).first()[0] or 0.0) <= tolerance:
             return scores.select("kind", "host", "score")
 
 
@@ -108,7 +108,9 @@ def judge(pages: DataFrame, rules: DataFrame, least_distrust: float = 0.5) -> Da
     slim = placed.select("page_id", "host", "path")
     fitting = host_rules(slim.select("host").distinct(), rules)
     first = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), F.lit(0))
-    ruled = materialize(slim.join(fitting, "host", "left").withColumn("first", first).select(
+    sizes = materialize(slim.groupBy("host").agg(F.count(F.lit(1)).alias("n")))
+    fitting = fitting.join(sizes, "host")
+    ruled = materialize(join_spread(slim, fitting, "host", "n", [F.col("page_id"), F.col("path")]).withColumn("first", first).select(
         "page_id", "host", "path", F.col("first.rule").alias("rule"), F.col("first.verdict").alias("ruled")))
 
     share = lambda verdict: F.avg(F.coalesce((F.col("ruled") == verdict).cast("double"), F.lit(0.0)))
@@ -119,8 +121,11 @@ def judge(pages: DataFrame, rules: DataFrame, least_distrust: float = 0.5) -> Da
     scores = spread(seeds, host_links(placed)).groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
           for k in ("trust", "distrust")])
-    distrusted = (F.col("distrust") >= least_distrust) & (F.col("distrust") > F.col("trust"))
-    return ruled.join(scores, "host", "left").select(
+    # Trust adds up over links to a host, so it is brought to the scale from 0 to 1 first.
+    needed = least_distrust * (1 + 0.5 * (1 - F.exp(-F.col("trust"))))
+    distrusted = F.col("distrust") >= needed
+    scores = scores.join(sizes, "host")
+    return join_spread(ruled, scores, "host", "n", [F.col("page_id"), F.col("path")]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(distrusted, "block"), F.lit("allow")).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))

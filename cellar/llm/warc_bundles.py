@@ -23,15 +23,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellar.llm.skew import join_spread
 from cellar.session import materialize, scratch_path
 
 INDEX = "page_id long, bundle string, frame int, at long, length long"
 RECORD = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
           "refers_to long, url string, payload binary")
 
+# Frames that one task reads: about as much as a whole bundle holds.
+STRETCH = 256
+
 # The seekable format's numbers: skippable frame, and end of the seek table.
 _SKIPPABLE, _SEEK_TABLE = 0x184D2A5E, 0x8F92EAB1
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,10 +74,11 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", body.alias("payload")).withColumn("sha1", F.sha1("payload"))
     shared = F.octet_length("payload") >= least_shared_bytes
-    first = rows.where(shared).groupBy("sha1").agg(F.max("page_id").alias("last_id"))
+    first = rows.where(shared).groupBy("sha1").agg(
+        F.max("page_id").alias("last_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     refers = F.when(shared & (F.col("page_id").isNull() | (F.col("page_id") < F.col("last_id"))), F.col("last_id"))
     size = F.octet_length("payload").cast("long").alias("size")
-    ready = rows.join(first, "sha1", "left").withColumn("refers_to", refers).select(
+    ready = join_spread(rows, first, "sha1", "n", [F.col("page_id"), F.col("url")]).withColumn("refers_to", refers).select(
         "page_id", "url", "sha1", size, "refers_to",
         F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"))
 
@@ -186,18 +191,20 @@ def parse_record(frame: bytes, start: int, end: int) -> dict:
     }
 
 
-def read_bundles(spark: SparkSession, bundles: DataFrame, payloads: bool = True) -> DataFrame:
-    """All records of the files named in the column ``bundle``, one frame in memory at a time.
+def read_bundles(index: DataFrame, payloads: bool = True) -> DataFrame:
+    """All records of the frames named in the columns ``bundle`` and ``frame``, one frame in memory at a time.
 
-    A revisit's payload is NULL. With ``payloads=False`` every payload is NULL.
+    Each task reads up to ``STRETCH`` frames of one bundle. A revisit's payload is
+    NULL. With ``payloads=False`` every payload is NULL.
     """
     types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (u for batch in batches for u in batch.column(0).to_pylist()):
+        for uri, frames in ((u, f) for batch in batches for u, f in zip(*(c.to_pylist() for c in batch.columns))):
             where, path = _open(uri)
             with where.open_input_file(path) as file:
-                for start, size in frame_places(file):
+                places = frame_places(file)
+                for start, size in (places[f] for f in sorted(frames)):
                     file.seek(start)
                     frame = zstandard.ZstdDecompressor().decompress(file.read(size))
                     records = []
@@ -213,12 +220,14 @@ def read_bundles(spark: SparkSession, bundles: DataFrame, payloads: bool = True)
                     names = tuple(records[0]) if records else ()
                     yield _batch([tuple(r.values()) for r in records], names, types)
 
-    files = bundles.select("bundle").distinct()
-    return files.repartition("bundle").mapInArrow(read, RECORD)
+    stretches = materialize(index.groupBy("bundle", F.floor(F.col("frame") / STRETCH)).agg(
+        F.collect_set("frame").alias("frames")).select("bundle", "frames"))
+    # With a number of its own, the exchange is not merged into fewer tasks for its few rows.
+    return stretches.repartition(max(1, stretches.count())).mapInArrow(read, RECORD)
 
 
 def archive_report(spark, source_dir: str) -> DataFrame:
     """Archive every page, then report each record as the archives give it back."""
     pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url", "html")
     index = write_bundles(pages, scratch_path(spark, "warc"))
-    return read_bundles(spark, index, payloads=False).drop("payload")
+    return read_bundles(index, payloads=False).drop("payload")

@@ -131,6 +131,24 @@ def test_text_links_match_brute_force(spark):
     assert kept.count() == len({r.class_id for r in got})
 
 
+def test_crowded_prefixes_stay_long_unless_a_text_needs_them(spark):
+    """Made-up nodes: texts 0 to 9 share all short prefixes, 10 to 19 only the first four."""
+    def text(i):
+        short = [t if i < 10 or t < 4 else 1000 * i + t for t in range(near_texts.TRIES)]
+        return bytes([i]), short, [-1 - 1000 * i - t for t in range(near_texts.TRIES)]
+    texts = spark.createDataFrame([text(i) for i in range(20)], "node binary, short array<long>, full array<long>")
+    used = {r.node[0]: [k >= 0 for k in r["keys"]] for r in near_texts.shorten(texts, needed=12, crowd=5).collect()}
+    # The first four hold twenty texts and stay long; the others are all needed short.
+    assert all(u == [False] * 4 + [True] * 12 for u in used.values())
+    assert all(all(k >= 0 for k in r["keys"]) for r in near_texts.shorten(texts, needed=12, crowd=20).collect())
+
+
+def test_shortened_prefixes_reach_the_target_recall():
+    length, needed = near_texts.prefix_plan(0.8, 0.995)
+    missed = (1 - 0.8 ** length) ** needed * (1 - 0.8 ** near_texts.DEPTH) ** (near_texts.TRIES - needed)
+    assert missed <= 0.005 and 0 < needed <= near_texts.TRIES
+
+
 def test_unrelated_texts_stay_without_ids_of_their_own(spark):
     texts = [" ".join(f"{topic}{i}" for i in range(60)) for topic in ("tea", "rail", "moss")]
     rows = [(i, t) for i in (None, 7) for t in texts[:2]] + [(None, texts[2]), (None, texts[2] + " end"), (7, "x y")]
@@ -223,7 +241,7 @@ def test_archive_round_trip(spark):
              (5, "http://d", "é" * 5000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
     index = warc_bundles.write_bundles(df, scratch_path(spark, "bundles"), frame_bytes=500)
-    rows = {r.page_id: r for r in warc_bundles.read_bundles(spark, index).collect()}
+    rows = {r.page_id: r for r in warc_bundles.read_bundles(index).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None)}
     assert rows[5].payload.decode() == "é" * 5000 and rows[1].payload_bytes == 4
@@ -339,5 +357,5 @@ def test_reports_take_empty_tables(spark):
     rules = spark.createDataFrame(url_trust.RULES, "host string, path string, verdict string")
     assert url_trust.judge(pages, rules).count() == 0
     index = warc_bundles.write_bundles(pages, scratch_path(spark, "bundles"))
-    assert warc_bundles.read_bundles(spark, index).count() == 0
+    assert warc_bundles.read_bundles(index).count() == 0
     assert near_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
