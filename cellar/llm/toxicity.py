@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W\d_]+")
+# How many passages as strong a harmless text may be expected to hold.
+CHANCE = 0.05
 # Each harmless word takes this much off a running passage.
 DRIFT = 0.05
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
@@ -49,9 +51,13 @@ class ToxicityModel:
     offset: float = -3.0
 
     def evidence(self, words: int, segments: list[tuple[int, int, float]]) -> float:
-        """Sum over significant segments of minus the log of their expected number by chance."""
+        """Sum over significant segments of minus the log of their expected number by chance.
+
+        Significant means expected less than once in ``1 / CHANCE`` harmless texts of that length.
+        """
         chance = math.log(max(self.density * max(words, 1), 1e-12))
-        return sum(max(0.0, self.decay * s - chance) for _, _, s in segments)
+        above = (self.decay * s - chance for _, _, s in segments)
+        return sum(e for e in above if e > -math.log(CHANCE))
 
     def probability(self, evidence: float) -> float:
         return 1.0 / (1.0 + math.exp(-max(-500.0, min(500.0, self.slope * evidence + self.offset))))
