@@ -55,18 +55,18 @@ def text_or_unknown(c: Column | str) -> Column:
     return F.when(is_missing_text(c), F.lit(UNKNOWN_TEXT)).otherwise(c)
 
 
-def parse_int(c: Column | str) -> Column:
-    """Whole part of integer-like text as a 32-bit int, else NULL.
+def parse_int(c: Column | str, dtype: str = "int") -> Column:
+    """Whole part of integer-like text as a 32-bit int (or another whole-number type), else NULL.
 
     Surrounding spaces are ignored; ``12.7`` gives 12 and ``-3.9`` gives -3.
     Exponents, signs other than a leading minus, inner spaces and values
-    outside the 32-bit range give NULL.
+    outside the type's range give NULL.
     """
     t = F.trim(_col(c).cast("string"))
     # One match both validates the text and captures its whole part; a
     # non-matching value yields empty text, which casts to NULL.
     whole = F.regexp_extract(t, r"^(-?[0-9]+)(\.[0-9]+)?\z", 1)
-    return whole.try_cast("int")
+    return whole.try_cast(dtype)
 
 
 def parse_float(c: Column | str) -> Column:

@@ -64,6 +64,31 @@ def rank_keys(df: DataFrame, natural_key: list[str], name: str,
     return (keys, keys.count()) if with_count else keys
 
 
+def rank_groups(groups: list[tuple[DataFrame, list[str], str]]) -> list[tuple[DataFrame, int]]:
+    """Rank the distinct natural keys of several tables, each from 1, in one parallel sort.
+
+    ``groups`` has (table, natural key, name of the new key). Returns the key
+    table and its number of rows for each. The tables share one frame in which every
+    natural key has columns of its own, so key types need not agree.
+    """
+    parts = [df.select(*natural).distinct().select(
+        F.lit(i).alias("group"), *[F.col(f"`{c}`").alias(f"{i}_{c}") for c in natural])
+        for i, (df, natural, _) in enumerate(groups)]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part, allowMissingColumns=True)
+    numbered = number_rows(together, [f"`{c}`" for c in together.columns], "n")
+    firsts = {r["group"]: (r.first, r.rows) for r in numbered.groupBy("group").agg(
+        F.min("n").alias("first"), F.count(F.lit(1)).alias("rows")).collect()}
+    out = []
+    for i, (_, natural, name) in enumerate(groups):
+        first, rows = firsts.get(i, (1, 0))
+        keys = numbered.where(F.col("group") == i).select(
+            (F.col("n") - first + 1).cast("int").alias(name), *[F.col(f"{i}_{c}").alias(c) for c in natural])
+        out.append((keys, rows))
+    return out
+
+
 def assign_keys(df: DataFrame, natural_key: list[str], name: str,
                 dtype: str = "int") -> DataFrame:
     """Key every row of ``df`` by the rank of its natural key (repeats share a key)."""

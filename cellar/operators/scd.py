@@ -66,13 +66,15 @@ def initial_dimension(source: DataFrame, key: list[str], key_col: str, stamp: dt
 
 def merge_dimension(target: DataFrame, source: DataFrame, key: list[str], tracked: list[str],
                     key_col: str, stamp: dt.datetime, user: str,
-                    overwrite_tracked: bool = True, null_safe: bool = True) -> DataFrame:
+                    overwrite_tracked: bool = True, null_safe: bool = True,
+                    start: int | None = None) -> DataFrame:
     """Merge an accepted source (one row per key) into a keyed dimension.
 
     A matched key whose tracked columns differ gets ``updated_at = stamp`` and,
     with ``overwrite_tracked``, the source's tracked values (type 1); without
     it the old values stay (the stamp-only load). New keys are inserted with
     keys after the stored maximum in natural-key order. Other rows are kept.
+    ``start`` gives the first new key when ``target`` is only part of the dimension.
     """
     body = [c for c in target.columns if c != key_col and c not in AUDIT]
     t, s = target.alias("t"), source.select(*key, *tracked).alias("s")
@@ -91,7 +93,7 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: list[str], tracke
             cols.append(F.col(f"t.`{c}`").alias(c))
     kept = joined.select(*cols)
     new = source.join(target.select(*key), key, "left_anti").select(*body)
-    inserted = number_rows(new, key, key_col, start=max_key(target, key_col) + 1, dtype="int")
+    inserted = number_rows(new, key, key_col, start=start or max_key(target, key_col) + 1, dtype="int")
     inserted = inserted.withColumns({
         "created_at": P.timestamp_lit(stamp), "created_by": F.lit(user),
         "updated_at": P.timestamp_lit(None)})

@@ -14,9 +14,10 @@ from cellar.functions import parsing as P
 from cellar.operators.batches import BATCH, apply_batches, batch_marks
 from cellar.operators.cleaning import conform_schema
 from cellar.operators.keys import number_rows, number_rows_any_order
-from cellar.operators.load_log import (COMPLETED, LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, RunClock,
+from cellar.operators.load_log import (COMPLETED, FAILED, LOAD_LOG_SCHEMA, LOAD_LOG_TABLE, RunClock, log_row,
                                        run_load)
-from cellar.operators.loads import exclude_latest_period, high_water_mark, truncate_load
+from cellar.operators.loads import (exclude_latest_period, first_row_value, high_water_mark, latest_period,
+                                    truncate_load)
 from cellar.plans import sql_text as S
 from cellar.plans import tables as TB
 from cellar.plans.silver import SILVER_CUSTOMER_SQL, SILVER_TSE_SQL, cleaned
@@ -266,6 +267,34 @@ SELECT CAST(row_number() OVER (ORDER BY {', '.join(c + ' NULLS FIRST' for c in P
 """.replace("FROM p WHERE l.m IS NULL", "FROM p, l WHERE l.m IS NULL")
 
 
+def gold_plan_delete_load_by_grain(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+                                   clock: RunClock | None = None) -> DataFrame:
+    """Reload the plan fact without the latest planned month of the first exported SKU.
+
+    Other SKUs keep that month, and the SKU keeps its other months.
+    """
+    warehouse, clock = _setup(spark, warehouse, clock)
+
+    def rows():
+        plan = cleaned(spark, source_dir, "sales_plan").select(*PLAN_COLUMNS, "extracted_at")
+        first = first_row_value(plan, "skucode", ["extracted_at", "skucode"])
+        latest = latest_period(plan, "mon")
+        kept = plan if latest is None else plan.where(
+            (F.col("mon") != F.lit(latest)) | ~F.col("skucode").eqNullSafe(F.lit(first)))
+        return number_rows_any_order(kept.select(*PLAN_COLUMNS), "primary_sales_plan_aop_key", dtype="int")
+
+    return truncate_load(warehouse, "sales_plan", rows, clock)
+
+
+GOLD_PLAN_DELETE_LOAD_BY_GRAIN_SQL = f"""
+WITH p AS ({S.PLAN_CLEAN}),
+l AS (SELECT max(mon) AS m FROM p WHERE mon <> DATE '2999-12-31'),
+s AS (SELECT skucode AS s FROM p ORDER BY extracted_at, skucode LIMIT 1)
+SELECT {', '.join(PLAN_COLUMNS)} FROM p WHERE NOT coalesce(mon = (SELECT m FROM l), false)
+   OR skucode IS DISTINCT FROM (SELECT s FROM s)
+"""
+
+
 # -- actuals by nightly batch ------------------------------------------------------
 
 FACT_TABLE = "sales_actuals"
@@ -278,10 +307,29 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
     """Apply pending nightly batches in order under the high-water rule.
 
     Pending batches are those after the last recorded one. ``max_batches``
-    bounds how many are applied in this call. Appends, then records the
-    processed batches and one load-log row per batch. Safe to rerun: an
-    applied batch appends nothing when replayed.
+    bounds how many are applied in this call. A run may stop at any step: the
+    next one takes the rows of batches that were appended but not recorded from the
+    stored table, and logs what was recorded but not logged. So each batch is
+    loaded once and has one completed load-log row. A failed attempt is logged as such.
     """
+    start = clock.now()
+    try:
+        return _replay_pending(warehouse, rows, clock, start, max_batches, table, partition_by)
+    except Exception:
+        log_row(warehouse, table, start, clock.now(), clock.user, FAILED, 0)
+        raise
+
+
+def _log_recorded(warehouse: Warehouse) -> None:
+    """Log the recorded batches that have no row in the load log yet."""
+    recorded = warehouse.read_or_none(PROGRESS_TABLE)
+    if recorded is not None:
+        warehouse.append_missing(recorded.select(*LOAD_LOG_SCHEMA.names), LOAD_LOG_TABLE)
+
+
+def _replay_pending(warehouse: Warehouse, rows: DataFrame, clock: RunClock, start, max_batches: int | None,
+                    table: str, partition_by: list[str] | None) -> DataFrame:
+    _log_recorded(warehouse)
     done = warehouse.read_or_none(PROGRESS_TABLE)
     last = done.agg(F.max(BATCH)).first()[0] if done is not None else None
     pending = rows if last is None else rows.where(F.col(BATCH) > P.timestamp_lit(last))
@@ -291,11 +339,17 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
         if cutoff is None:
             return warehouse.read_or_none(table)
         pending = pending.where(F.col(BATCH) <= P.timestamp_lit(cutoff))
-    mark = high_water_mark(warehouse.read_or_none(table), "transactiondate")
-    marks = materialize(batch_marks(pending, start_mark=mark))
+    stored = warehouse.read_or_none(table)
+    mark = high_water_mark(stored, "transactiondate")
+    marks = batch_marks(pending, start_mark=mark)
+    if stored is not None:  # a run that stopped before recording its batches has appended them already
+        unrecorded = stored if last is None else stored.where(F.col(BATCH) > P.timestamp_lit(last))
+        held = unrecorded.groupBy(BATCH).agg(F.count(F.lit(1)).alias("held"))
+        marks = marks.join(F.broadcast(held), BATCH, "left").withColumn(
+            "loaded_rows", F.col("loaded_rows") + F.coalesce("held", F.lit(0))).drop("held")
+    marks = materialize(marks)
     if marks.isEmpty():
         return warehouse.read_or_none(table)
-    start = clock.now()
     appended = apply_batches(pending, marks)
     if warehouse.exists(table):
         warehouse.append(appended, table)
@@ -303,7 +357,7 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
         warehouse.replace(appended, table, partition_by)
     end = clock.now()
     log = (marks.select(
-        F.lit(table).alias("table_name"),
+        BATCH, F.lit(table).alias("table_name"),
         P.timestamp_lit(start).alias("load_start_datetime"),
         P.timestamp_lit(end).alias("load_end_datetime"),
         F.lit(clock.user).alias("triggered_by"),
@@ -311,9 +365,8 @@ def replay_batches(warehouse: Warehouse, rows: DataFrame, clock: RunClock,
         P.next_run_time(P.timestamp_lit(end)).alias("next_run"),
         F.col("loaded_rows").alias("records_processed")))
     warehouse.append(
-        log.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_LOG_SCHEMA.fields]),
-        LOAD_LOG_TABLE)
-    warehouse.append(marks.select(BATCH), PROGRESS_TABLE)
+        log.select(BATCH, *[F.col(f.name).cast(f.dataType) for f in LOAD_LOG_SCHEMA.fields]), PROGRESS_TABLE)
+    _log_recorded(warehouse)
     return warehouse.read(table)
 
 
