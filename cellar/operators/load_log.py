@@ -77,6 +77,7 @@ def run_load(warehouse: Warehouse, table_name: str, load, clock: RunClock,
         after = warehouse.count(table_name)
     except Exception as exc:
         log_row(warehouse, log_name or table_name, start, clock.now(), clock.user, FAILED, 0)
+        exc.load_is_logged = True
         if continue_on_error:
             return exc
         raise
@@ -93,12 +94,18 @@ def run_loads(warehouse: Warehouse, table_name: str, load, clock: RunClock) -> l
     start = clock.now()
     try:
         records = load()
-    except Exception:
+    except Exception as exc:
         log_row(warehouse, table_name, start, clock.now(), clock.user, FAILED, 0)
+        exc.load_is_logged = True
         raise
     log_row(warehouse, table_name, start, clock.now(), clock.user, COMPLETED, *records)
     return records
 
 
+def is_logged(failure: Exception) -> bool:
+    """Whether a failed load's error has its row in the load log."""
+    return getattr(failure, "load_is_logged", False)
+
+
 def read_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOAD_LOG_TABLE)

@@ -10,7 +10,9 @@ folder. Appends go to the current folder. This assumes one writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or f"cellar_{uuid.uuid4().hex[:10]}"
         self.fmt = fmt
+        # Several threads may load tables at once, but append to one table in turn.
+        self._turns: dict[str, threading.RLock] = defaultdict(threading.RLock)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                   f"LOCATION '{self.root}/_catalog'")
 
@@ -104,6 +108,10 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> int:
         """Append rows by column name, creating the table if it is missing."""
+        with self._turns[name]:
+            return self._append(df, name)
+
+    def _append(self, df: DataFrame, name: str) -> int:
         if not self.exists(name):
             return self.replace(df, name)
         target_cols = self.read(name).columns
@@ -156,6 +164,10 @@ class Warehouse:
 
         ``df`` must not read the table itself; materialise it first if it does.
         """
+        with self._turns["*"]:  # the session's overwrite mode is shared
+            return self._overwrite_partitions(df, name)
+
+    def _overwrite_partitions(self, df: DataFrame, name: str) -> int:
         target_cols = self.read(name).columns
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         observed = df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
