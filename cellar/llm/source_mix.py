@@ -18,7 +18,7 @@ The draw depends on the document's id and text alone, so reruns agree.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellar.llm.spans import SPACE
+from cellar.llm.spans import SPACE, WORD
 from cellar.session import materialize
 
 BANDS = 1 << 16
@@ -121,9 +121,10 @@ def copies(mixed: DataFrame, text: str = "text", mix: str = "mix") -> DataFrame:
     size, taken = F.col(mix)["size"], F.col(mix)["taken"]
     whole = F.when(size > 0, F.floor(taken / size)).otherwise(0).cast("int")
     left = F.when(size > 0, taken % size).otherwise(0).cast("int")
-    words = F.array_remove(F.split(text, SPACE), "")
+    # Each word keeps the space before it, so a cut text keeps its lines.
+    words = F.regexp_extract_all(text, F.lit(f"(?:{SPACE})?{WORD}"), F.lit(0))
     texts = F.concat(F.array_repeat(F.col(text), whole), F.when(
-        left > 0, F.array(F.array_join(F.slice(words, 1, left), " "))).otherwise(F.array().cast("array<string>")))
+        left > 0, F.array(F.array_join(F.slice(words, 1, left), ""))).otherwise(F.array().cast("array<string>")))
     return mixed.withColumn(text, F.explode(texts))
 
 

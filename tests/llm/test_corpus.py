@@ -181,6 +181,12 @@ def test_mix_meets_targets(spark, odd_dir):
     assert abs(total[0] - total[1]) <= 25
 
 
+def test_a_cut_text_keeps_its_lines(spark):
+    rows = [("a  b\n\nc\td e", 5, 8), ("a b", 2, 0), ("x\ny", 2, 1), (None, 0, 0)]
+    docs = spark.createDataFrame(rows, "text string, size int, taken int").select("text", F.struct("size", "taken").alias("mix"))
+    assert sorted(r.text for r in source_mix.copies(docs).collect()) == ["a  b\n\nc", "a  b\n\nc\td e", "x"]
+
+
 def test_mix_of_odd_rows(spark):
     out = source_mix.mix(documents(spark, ODD_TEXTS), [5, 2, 1]).collect()
     assert len(out) == len(ODD_TEXTS) and all(r.mix.taken == 0 for r in out if r.mix["size"] == 0)
