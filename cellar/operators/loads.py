@@ -105,6 +105,16 @@ def high_water_mark(target: DataFrame | None, date_col: str):
     return latest_period(target, date_col)
 
 
+def stored_mark(warehouse: Warehouse, table: str, date_col: str):
+    """Greatest known date in a stored table, or None when there is none.
+
+    If the table is partitioned by the date, the catalog knows it, and no row is read.
+    """
+    if warehouse.exists(table) and warehouse.partition_columns(table) == [date_col]:
+        return latest_period(warehouse.partition_values(table), date_col)
+    return high_water_mark(warehouse.read_or_none(table), date_col)
+
+
 def incremental_load(warehouse: Warehouse, table: str, source: DataFrame, date_col: str,
                      clock: RunClock, rejects_table: str | None = None,
                      log_name: str | None = None) -> DataFrame:
@@ -113,7 +123,7 @@ def incremental_load(warehouse: Warehouse, table: str, source: DataFrame, date_c
     Returns the appended rows. Rows on or before the mark are not appended
     even when new, and a rerun right after appends nothing.
     """
-    mark = high_water_mark(warehouse.read_or_none(table), date_col)
+    mark = stored_mark(warehouse, table, date_col)
     unknown = F.col(date_col) == P.date_lit(P.UNKNOWN_DATE)
     dated = source.where(~unknown)
     appended = dated if mark is None else dated.where(F.col(date_col) > F.lit(mark))

@@ -141,6 +141,13 @@ class Warehouse:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
                 if c.isPartition]
 
+    def partition_values(self, name: str) -> DataFrame:
+        """The values of a table's only partition column as the catalog lists them, in a column of its name and type."""
+        (column,) = self.partition_columns(name)
+        kind = self.read(name).schema[column].dataType.simpleString()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
+        return listed.select(F.expr(f"try_cast(substring_index(partition, '=', -1) AS {kind})").alias(column))
+
     def append_evolving(self, df: DataFrame, name: str) -> int:
         """Append rows that may bring new columns; older rows read NULL there."""
         if not self.exists(name):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cellar.operators.load_log import RunClock, read_log
 from cellar.plans import restatement, territories
 from cellar.plans.gold_loads import FACT_TABLE
-from cellar.plans.keyed_sales import load_keyed_sales
+from cellar.operators.loads import stored_mark
+from cellar.plans.keyed_sales import KEYED_SALES, load_keyed_sales, repair_keys
 from cellar.plans.silver import cleaned
 from cellar.sources.warehouse import Warehouse
 from conftest import assert_matches_sql, assert_same_bag, rows_of
@@ -55,3 +56,13 @@ def test_members_keep_their_keys(spark):
                                                   F.col("transactiondate").cast("string"))))) == sorted(map(str, [
             (1, 1, 1, "2024-01-01"), (None, None, 1, "2999-12-31"), (1, 1, 1, "2024-01-02"), (2, 2, None, "2024-01-02")]))
     assert [r.records_processed for r in read_log(wh).orderBy("load_start_datetime").collect()] == [2, 2, 0]
+    assert stored_mark(wh, KEYED_SALES, "transactiondate") == dt.date(2024, 1, 2)
+    untouched = set(wh.read(KEYED_SALES).where("transactiondate = date'2024-01-01'").inputFiles())
+    repaired = repair_keys(wh, CLOCK)
+    assert rows_of(repaired.select("company_master_key", "customer_master_key", "plant_master_key")) == [(2, 2, 1)]
+    assert repair_keys(wh, CLOCK).count() == 0
+    stored = wh.read(KEYED_SALES)
+    assert sorted(map(str, rows_of(stored.select("company_master_key", "customer_master_key", "plant_master_key")))) == sorted(
+        map(str, [(1, 1, 1), (2, 2, 1), (1, 1, 1), (2, 2, None)]))
+    assert untouched == set(stored.where("transactiondate = date'2024-01-01'").inputFiles())
+    assert [r.records_processed for r in read_log(wh).orderBy("load_start_datetime").collect()] == [2, 2, 0, 0, 0]
