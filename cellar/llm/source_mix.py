@@ -18,6 +18,7 @@ The draw depends on the document's id and text alone, so reruns agree.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.llm.quality_rules import rate
 from cellar.llm.spans import SPACE, WORD
 from cellar.session import materialize
 
@@ -128,12 +129,7 @@ def copies(mixed: DataFrame, text: str = "text", mix: str = "mix") -> DataFrame:
     return mixed.withColumn(text, F.explode(texts))
 
 
-def plain_share(text: Column) -> Column:
-    """Quality weight: near 1 for plain prose, lower the more symbols a text holds."""
-    return 1 / (1 + 20 * F.regexp_count(text, F.lit("[#*$%&|<>]")) / F.greatest(F.length(text), F.lit(1)))
-
-
 def mix_report(spark, source_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix(docs, [5, 2, 1], quality=plain_share(F.col("text"))).select("doc_id", "mix.*", "source")
+    return mix(rate(docs), [5, 2, 1], quality=F.col("quality")).select("doc_id", "mix.*", "source", "quality")

@@ -170,6 +170,15 @@ def test_vector_links_match_brute_force(spark):
     assert all(links[i] == 0 for i in range(100, 106)) and len(got) == len(rows)
 
 
+def test_rated_documents_keep_their_own_columns(spark):
+    docs = documents(spark, ODD_TEXTS).withColumn("n_words", F.lit("own"))
+    rated = quality_rules.rate(docs, into="__quality")
+    assert rated.columns == [*docs.columns, "__quality"]
+    assert sorted(map(str, rated.drop("__quality").collect())) == sorted(map(str, docs.collect()))
+    assert all(0 <= r[0] <= 1 for r in rated.select("__quality").collect())
+    assert quality_rules.rate(docs.where("false")).count() == 0
+
+
 # -- mixing and packing --------------------------------------------------------------------
 
 def test_mix_meets_targets(spark, odd_dir):
@@ -181,6 +190,15 @@ def test_mix_meets_targets(spark, odd_dir):
     assert abs(total[0] - total[1]) <= 25
 
 
+def test_better_documents_are_mixed_in_more_often(spark):
+    # Made-up texts of 80 words: in every second one, symbols stand between the words.
+    texts = [" ".join(f"w{i}x{j}" if j % 4 or i % 2 else "#|<>" for j in range(80)) for i in range(200)]
+    docs = documents(spark, texts).withColumn("source", F.lit("one"))
+    mixed = source_mix.mix(quality_rules.rate(docs), [1], quality=F.col("quality"))
+    taken = {r[0]: r[1] for r in mixed.groupBy(F.col("doc_id") % 2).agg(F.sum("mix.taken")).collect()}
+    assert taken[0] + taken[1] == 1.5 * 200 * 80 and taken[1] >= 1.8 * taken[0]
+
+
 def test_a_cut_text_keeps_its_lines(spark):
     rows = [("a  b\n\nc\td e", 5, 8), ("a b", 2, 0), ("x\ny", 2, 1), (None, 0, 0)]
     docs = spark.createDataFrame(rows, "text string, size int, taken int").select("text", F.struct("size", "taken").alias("mix"))
