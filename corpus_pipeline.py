@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import near_texts, packing, secrets, source_mix, toxicity
+from cellar.llm import near_texts, packing, quality_rules, secrets, source_mix, toxicity
 from cellar.session import materialize
 
 TOXIC_FROM = 0.7
@@ -41,7 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document; a document may be taken in part."""
-    mixed = source_mix.mix(docs, SOURCE_WEIGHTS, quality=source_mix.plain_share(F.col("text")), into="__mix")
+    rated = quality_rules.rate(docs, into="__quality")
+    mixed = source_mix.mix(rated, SOURCE_WEIGHTS, quality=F.col("__quality"), into="__mix")
     return source_mix.copies(mixed, mix="__mix").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
