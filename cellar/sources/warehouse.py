@@ -106,6 +106,24 @@ class Warehouse:
                            f"PARTITIONED BY ({parts}) LOCATION '{folder}'")
             self.spark.sql(f"MSCK REPAIR TABLE {q}")
 
+    def replace_bucketed(self, df: DataFrame, name: str, columns: list[str], buckets: int) -> int:
+        """Replace the table's rows with ``df`` in one file per bucket of ``columns``; returns the number of rows written.
+
+        Joins and groupings by these columns then read the table without a shuffle.
+        """
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        placed = df.repartition(buckets, *columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+        folder, staged = self._new_folder(name), self.qualified(f"{name}_{uuid.uuid4().hex[:8]}")
+        # Only a catalog table can be written in buckets; dropping its entry leaves the files.
+        placed.write.format(self.fmt).bucketBy(buckets, *columns).option("path", folder).saveAsTable(staged)
+        self.spark.sql(f"DROP TABLE {staged}")
+        self.drop(name)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        keys = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({fields}) USING {self.fmt} "
+                       f"CLUSTERED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+        return int(obs.get["rows"])
+
     def append(self, df: DataFrame, name: str) -> int:
         """Append rows by column name, creating the table if it is missing."""
         with self._turns[name]:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from cellar.operators.lookups import hot_keys, lookup
+from cellar.operators.lookups import hot_keys, lookup, lookup_stored, store_for_lookup
 from cellar.operators.topk import top_k
+from cellar.sources.warehouse import Warehouse
 from conftest import assert_same_bag, rows_of
 
 
@@ -36,3 +37,23 @@ def test_top_k_with_a_hot_group(spark):
                   .select("rank", "code", "cases"))
     expected = sorted(rows_of(per.select("code", "cases")), key=lambda r: (-r[1], r[0]))[:3]
     assert sorted(got) == [(i + 1, c, v) for i, (c, v) in enumerate(expected)]
+
+
+def test_stored_fact_is_looked_up_without_a_shuffle(spark, capsys):
+    fact = _skewed_fact(spark).withColumn("code", F.when(F.col("id") % 50 != 0, F.col("code")))
+    keys = spark.createDataFrame([(f"C{i}", i + 1) for i in range(90)] + [("HOT", 1000)], "code string, k int")
+    wh = Warehouse.fresh(spark)
+    assert store_for_lookup(wh, fact, "sales", ["code"], buckets=16, salts=8, hot_share=0.2, sample_fraction=0.1) == 30_000
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large key table
+    try:
+        found = lookup_stored(wh, "sales", keys, ["code"]).select("code", "qty", "id", "k")
+        found.explain()
+        rows = rows_of(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert_same_bag(rows, rows_of(lookup(fact, keys, ["code"]).select("code", "qty", "id", "k")))
+    above_the_fact = capsys.readouterr().out.partition("Bucketed: true")[0]
+    assert "SortMergeJoin" in above_the_fact and "Exchange" not in above_the_fact
+    places = [r.n for r in wh.read("sales").where("code = 'HOT'").groupBy("lookup_spread").agg(F.count("*").alias("n")).collect()]
+    assert len(places) == 8 and max(places) < 2 * min(places)
