@@ -141,17 +141,19 @@ def judge(docs: DataFrame, text: str = "text", least_words: int = 50,
             .drop(*RULES))
 
 
-def rate(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:
-    """``docs`` with each text's probability of being good, to three places so that reruns agree.
+def rate(docs: DataFrame, text: str = "text", into: str = "rating") -> DataFrame:
+    """``docs`` with a struct of each text's ``quality`` and ``n_words``.
 
-    The documents are written once together with their votes, so no text is measured twice.
+    Quality is the probability of being good, to three places so that reruns agree. The
+    documents are written once together with their votes, so no text is measured twice.
     An existing column named ``into`` is replaced; all others stay as they are. A text
-    without words gets a low value, a NULL text too.
+    without words gets a low quality, a NULL text too.
     """
     kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into])
     measured = measure(docs.select(kept.alias("__doc"), F.col(text).alias("__text")), "__text")
-    voted = materialize(measured.withColumns(votes()).select("__doc", *RULES))
-    return voted.select("__doc.*", F.round(_posterior(estimate(voted)), 3).alias(into))
+    voted = materialize(measured.withColumns(votes()).select("__doc", "n_words", *RULES))
+    quality = F.round(_posterior(estimate(voted)), 3)
+    return voted.select("__doc.*", F.struct(quality.alias("quality"), "n_words").alias(into))
 
 
 def quality_report(spark, source_dir: str) -> DataFrame:

@@ -57,11 +57,12 @@ def source_targets(sizes: DataFrame, weights: list[float], total_share: float,
 
 
 def mix(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_repeats: float = 2.0,
-        quality: Column | None = None, seed: int = 7, text: str = "text", into: str = "mix") -> DataFrame:
+        quality: Column | None = None, n_words: Column | None = None, seed: int = 7, text: str = "text", into: str = "mix") -> DataFrame:
     """``docs`` with a struct of its size in words, its source's size and target, and the words taken from it.
 
     ``quality`` is a positive weight per document; better documents are more
     likely to be in the part of a source that is taken once more than the rest.
+    ``n_words`` is each text's number of words if it is known already.
     An existing column named ``into`` is replaced; all others stay as they are.
     """
     number = F.xxhash64("doc_id", text, F.lit(seed))
@@ -69,7 +70,7 @@ def mix(docs: DataFrame, weights: list[float], total_share: float = 1.5, most_re
     weight = F.greatest(F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)), F.lit(1e-3))
     # 1 - exp(-key) keeps the order of the exponential keys and lies between 0 and 1.
     keyed = docs.withColumns({
-        "__size": word_count(F.col(text)), "__key": 1 - F.pow(uniform, 1 / weight), "__number": number})
+        "__size": word_count(F.col(text)) if n_words is None else n_words, "__key": 1 - F.pow(uniform, 1 / weight), "__number": number})
     slim = materialize(keyed.select("source", F.col("__size").alias("size"), "__key", "__number"))
     band = F.floor(F.col("__key") * BANDS).cast("int")
     by_band = slim.groupBy("source", band.alias("band")).agg(F.sum("size").alias("n"))
@@ -132,4 +133,5 @@ def copies(mixed: DataFrame, text: str = "text", mix: str = "mix") -> DataFrame:
 def mix_report(spark, source_dir: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "source", "text")
-    return mix(rate(docs), [5, 2, 1], quality=F.col("quality")).select("doc_id", "mix.*", "source", "quality")
+    mixed = mix(rate(docs), [5, 2, 1], quality=F.col("rating.quality"), n_words=F.col("rating.n_words"))
+    return mixed.select("doc_id", "mix.*", "source", "rating.quality")

@@ -172,10 +172,11 @@ def test_vector_links_match_brute_force(spark):
 
 def test_rated_documents_keep_their_own_columns(spark):
     docs = documents(spark, ODD_TEXTS).withColumn("n_words", F.lit("own"))
-    rated = quality_rules.rate(docs, into="__quality")
-    assert rated.columns == [*docs.columns, "__quality"]
-    assert sorted(map(str, rated.drop("__quality").collect())) == sorted(map(str, docs.collect()))
-    assert all(0 <= r[0] <= 1 for r in rated.select("__quality").collect())
+    rated = quality_rules.rate(docs, into="__rating")
+    assert rated.columns == [*docs.columns, "__rating"]
+    assert sorted(map(str, rated.drop("__rating").collect())) == sorted(map(str, docs.collect()))
+    for r in rated.collect():
+        assert 0 <= r["__rating"].quality <= 1 and r["__rating"].n_words == len((r.text or "").encode().split())
     assert quality_rules.rate(docs.where("false")).count() == 0
 
 
@@ -194,7 +195,7 @@ def test_better_documents_are_mixed_in_more_often(spark):
     # Made-up texts of 80 words: in every second one, symbols stand between the words.
     texts = [" ".join(f"w{i}x{j}" if j % 4 or i % 2 else "#|<>" for j in range(80)) for i in range(200)]
     docs = documents(spark, texts).withColumn("source", F.lit("one"))
-    mixed = source_mix.mix(quality_rules.rate(docs), [1], quality=F.col("quality"))
+    mixed = source_mix.mix(quality_rules.rate(docs), [1], quality=F.col("rating.quality"))
     taken = {r[0]: r[1] for r in mixed.groupBy(F.col("doc_id") % 2).agg(F.sum("mix.taken")).collect()}
     assert taken[0] + taken[1] == 1.5 * 200 * 80 and taken[1] >= 1.8 * taken[0]
 
