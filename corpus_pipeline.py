@@ -41,8 +41,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document; a document may be taken in part."""
-    rated = quality_rules.rate(docs, into="__quality")
-    mixed = source_mix.mix(rated, SOURCE_WEIGHTS, quality=F.col("__quality"), into="__mix")
+    rated = quality_rules.rate(docs, into="__rating")
+    mixed = source_mix.mix(rated, SOURCE_WEIGHTS, quality=F.col("__rating.quality"),
+                           n_words=F.col("__rating.n_words"), into="__mix")
     return source_mix.copies(mixed, mix="__mix").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
