@@ -76,9 +76,12 @@ def daily_volume_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
     if _applied(warehouse, table, batch_id):
         return
     state = warehouse.read_or_none(table)
-    dated = clean(rows, SALES_ACTUALS).where(
-        F.col("transactiondate") != P.date_lit(P.UNKNOWN_DATE))
-    per_instant = dated.groupBy(LANDED).agg(F.max("transactiondate").alias("instant_max"))
+    # The rows are read once: all else follows from their totals per landing instant and day.
+    days = materialize(
+        clean(rows, SALES_ACTUALS).where(F.col("transactiondate") != P.date_lit(P.UNKNOWN_DATE))
+        .groupBy(LANDED, "transactiondate").agg(
+            F.sum("volumeactualcase").alias("cases"), F.count(F.lit(1)).alias("lines")))
+    per_instant = days.groupBy(LANDED).agg(F.max("transactiondate").alias("instant_max"))
     stored = warehouse.read_or_none(f"{table}_instants")
     if stored is not None:
         per_instant = per_instant.unionByName(stored).groupBy(LANDED).agg(
@@ -88,12 +91,11 @@ def daily_volume_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
     # One row per landing instant so far: a small single-task window.
     before = Window.orderBy(LANDED).rowsBetween(Window.unboundedPreceding, -1)
     marks = instants.withColumn("seen_before", F.max("instant_max").over(before))
-    kept = dated.join(F.broadcast(marks.select(LANDED, "seen_before")), LANDED).where(
+    kept = days.join(F.broadcast(marks.select(LANDED, "seen_before")), LANDED).where(
         F.col("seen_before").isNull()
         | (F.col("transactiondate") >= F.date_sub("seen_before", lateness_days)))
     totals = kept.groupBy("transactiondate").agg(
-        F.sum("volumeactualcase").cast("long").alias("cases"),
-        F.count(F.lit(1)).cast("long").alias("lines"))
+        F.sum("cases").cast("long").alias("cases"), F.sum("lines").cast("long").alias("lines"))
     if state is not None:
         totals = (state.select("transactiondate", "cases", "lines").unionByName(totals)
                   .groupBy("transactiondate")
