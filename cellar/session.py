@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +57,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/cellar-{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession, at_once: int = 64):
+    """Writes started inside keep files of up to ``at_once`` partitions open in a task.
+
+    Otherwise each task sorts its rows by partition first, and large ones spill all they read.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(at_once))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
