@@ -16,6 +16,8 @@ state store is part of the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,42 +127,62 @@ def dedup_step(warehouse: Warehouse, rows: DataFrame, batch_id: int,
     A row is emitted unless the same record was last emitted at most
     ``window_hours`` before it (or at the same instant). State keeps each
     record's last emission and forgets records older than the window.
+
+    The first and last landing decide about nearly all records. Only for those that
+    keep coming for longer than the window all landings are looked at, in order.
     """
     if _applied(warehouse, DEDUP_STATE, batch_id):
         return
-    window = dt.timedelta(hours=window_hours)
+    window = F.expr(f"INTERVAL {window_hours} HOURS")
+    record = list(RAW_ACTUALS_COLUMNS)
     state = warehouse.read_or_none(DEDUP_STATE)
-    record = F.struct(*RAW_ACTUALS_COLUMNS)
-    # A record has at most one entry per landing instant, however often it is repeated.
-    seen = rows.groupBy(F.to_json(record).alias("record")).agg(
-        F.first(record).alias("row"), F.array_sort(F.collect_set(LANDED)).alias("landings"))
+    known = rows.select(*record, LANDED, F.lit(None).cast(rows.schema[LANDED].dataType).alias("last_emitted"))
     if state is not None:
-        seen = seen.join(state.select("record", "last_emitted"), "record", "left")
-    else:
-        seen = seen.withColumn("last_emitted", F.lit(None).cast(rows.schema[LANDED].dataType))
-
-    def emit(done, at):
-        due = done["last"].isNull() | (at > done["last"] + F.expr(f"INTERVAL {window_hours} HOURS"))
-        return F.when(due, F.struct(at.alias("last"), F.array_append(done["times"], at).alias("times"))).otherwise(done)
-
-    start = F.struct(F.col("last_emitted").alias("last"), F.slice("landings", 1, 0).alias("times"))
-    times = F.aggregate("landings", start, emit, lambda done: done["times"])
-    emitted = materialize(seen.select("record", "row.*", F.explode(times).alias(LANDED)))
-    out = emitted.select(*RAW_ACTUALS_COLUMNS, LANDED, F.lit(batch_id).cast("long").alias(BATCH_ID))
+        known = known.unionByName(state.select(*record, "last_emitted"), allowMissingColumns=True)
+    spans = materialize(known.groupBy(*record).agg(
+        F.min(LANDED).alias("first"), F.max(LANDED).alias("last"), F.max("last_emitted").alias("last_emitted")))
+
+    def due(at, last):
+        return last.isNull() | (at > last + window)
+
+    first, last, emitted_before = F.col("first"), F.col("last"), F.col("last_emitted")
+    first_due = F.coalesce(first.isNotNull() & due(first, emitted_before), F.lit(False))
+    long = F.coalesce(due(last, F.when(first_due, first).otherwise(emitted_before)), F.lit(False))
+    brief = spans.where(~long)
+    repeated = _emissions(rows, materialize(spans.where(long)), due)  # few, and so broadcast
+    out = (brief.where(first_due).select(*record, first.alias(LANDED))
+           .unionByName(repeated.select(*record, F.explode("times").alias(LANDED)))
+           .withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
     if warehouse.exists(DEDUP_OUTPUT):
         warehouse.overwrite_partitions(out, DEDUP_OUTPUT)
     else:
         warehouse.replace(out, DEDUP_OUTPUT, partition_by=[BATCH_ID])
-    latest = emitted.groupBy("record").agg(F.max(LANDED).alias("last_emitted"))
-    newest = rows.agg(F.max(LANDED)).first()[0]
-    kept = latest if state is None else (
-        state.select("record", "last_emitted").join(latest, "record", "left_anti")
-        .unionByName(latest))
+    kept = brief.select(*record, F.when(first_due, first).otherwise(emitted_before).alias("last_emitted")).unionByName(
+        repeated.select(*record, F.coalesce(F.array_max("times"), "last_emitted").alias("last_emitted")))
+    newest = spans.agg(F.max("last")).first()[0]
     if newest is not None:
-        kept = kept.where(F.col("last_emitted") >= P.timestamp_lit(newest - window))
+        kept = kept.where(F.col("last_emitted") >= P.timestamp_lit(newest - dt.timedelta(hours=window_hours)))
     warehouse.replace(kept.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), DEDUP_STATE)
 
 
+def _emissions(rows: DataFrame, records: DataFrame, due) -> DataFrame:
+    """``records`` with the landing ``times`` at which each is emitted, its landings taken in order."""
+    record = list(RAW_ACTUALS_COLUMNS)
+    wanted = records.select(*[F.col(c).alias(f"r_{c}") for c in record], "last_emitted")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in record])
+    # A record has at most one entry per landing instant, however often it is repeated.
+    landings = rows.select(*record, LANDED).join(wanted, same).groupBy(*record, "last_emitted").agg(
+        F.array_sort(F.collect_set(LANDED)).alias("landings"))
+
+    def emit(done, at):
+        return F.when(due(at, done["last"]), F.struct(
+            at.alias("last"), F.array_append(done["times"], at).alias("times"))).otherwise(done)
+
+    start = F.struct(F.col("last_emitted").alias("last"), F.slice("landings", 1, 0).alias("times"))
+    times = F.aggregate("landings", start, emit, lambda done: done["times"])
+    return materialize(landings.select(*record, "last_emitted", times.alias("times")))
+
+
 def stream_dedup(stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                  window_hours: int = 240) -> DataFrame:
     """Every emitted actuals row, re-sent and repeated copies within the window dropped."""
