@@ -14,11 +14,11 @@ import threading
 import uuid
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellar.session import scratch_path
+from cellar.session import scratch_path, unsorted_partitions
 from cellar.sources.files import file_system
 
 
@@ -84,10 +84,15 @@ class Warehouse:
         folder = self._new_folder(name)
         writer = observed.write.format(self.fmt).mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(folder)
+            self._save_partitioned(writer.partitionBy(*partition_by), folder, df.sparkSession)
+        else:
+            writer.save(folder)
         return folder, int(obs.get["rows"])
 
+    def _save_partitioned(self, writer: DataFrameWriter, folder: str, session: SparkSession) -> None:
+        with self._turns["*"], unsorted_partitions(session):  # the session's settings are shared
+            writer.save(folder)
+
     def _point(self, name: str, folder: str, schema: StructType, partition_by=None) -> None:
         q = self.qualified(name)
         if self.exists(name):
@@ -138,10 +143,10 @@ class Warehouse:
         writer = observed.write.format(self.fmt).mode("append")
         parts = self.partition_columns(name)
         if parts:
-            writer = writer.partitionBy(*parts)
-        writer.save(self.location(name))
-        if parts:
+            self._save_partitioned(writer.partitionBy(*parts), self.location(name), df.sparkSession)
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+        else:
+            writer.save(self.location(name))
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(obs.get["rows"])
 
@@ -203,8 +208,9 @@ class Warehouse:
         previous = session.conf.get(key)
         session.conf.set(key, "dynamic")
         try:
-            (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .insertInto(self.qualified(name)))
+            with unsorted_partitions(session):
+                (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .insertInto(self.qualified(name)))
         finally:
             session.conf.set(key, previous)
         self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
