@@ -23,3 +23,13 @@ def test_partitions_are_written_without_a_sort(spark, monkeypatch):
     assert [int(n) > 1 for n in seen] == [True, True]
     assert spark.conf.get(OPEN_FILES) == before
     assert wh.read("t").count() == 200
+
+
+def test_only_broken_lines_are_kept_as_text(spark):
+    path = scratch_path(spark, "lines")
+    spark.createDataFrame([("a,b",), ("1,2",), ("3",), ("4,",)], "value string").write.text(path)
+    rows, broken = read_csv_lines(spark, path, ["a", "b"])
+    assert sorted(map(tuple, rows.collect())) == [("1", "2"), ("4", None)]
+    assert [r.line for r in broken.collect()] == ["3"]
+    stored = spark.read.parquet(*rows.inputFiles())
+    assert stored.count() == 3 and stored.where(F.col("line").isNotNull()).count() == 1
