@@ -92,8 +92,8 @@ def _erase(warehouse: Warehouse, spec: PersonalTable, gone: DataFrame, known: in
     if parts:
         erased = marked(stored.where(F.col(PART).isin(parts))).withColumns({
             c: F.when(F.col("__left"), F.lit(ERASED)).otherwise(F.col(c)) for c in spec.personal})
-        warehouse.overwrite_partitions(
-            materialize(erased.select(*stored.columns)).hint("rebalance", F.col(PART)), spec.table)
+        # The rows come from the partitions' own files, so a task holds few partitions without a shuffle.
+        warehouse.overwrite_partitions(materialize(erased.select(*stored.columns)), spec.table)
     total = warehouse.count(spec.table)
     return changed.agg(
         F.lit(spec.table).alias("table_name"), F.lit(total).cast("long").alias("rows_total"),

@@ -33,3 +33,15 @@ def test_only_broken_lines_are_kept_as_text(spark):
     assert [r.line for r in broken.collect()] == ["3"]
     stored = spark.read.parquet(*rows.inputFiles())
     assert stored.count() == 3 and stored.where(F.col("line").isNotNull()).count() == 1
+
+
+def test_erased_rows_are_not_dealt_out_again(spark, monkeypatch):
+    wh, plans, write = Warehouse.fresh(spark), [], Warehouse.overwrite_partitions
+    # Made-up customers.
+    rows = spark.createDataFrame([("C1", "Ann"), ("C2", "Bo")], "CustomerCode string, CustomerName string")
+    store_by_customer(wh, rows, CUSTOMER_EXTRACTS)
+    monkeypatch.setattr(Warehouse, "overwrite_partitions", lambda self, df, name: (
+        plans.append(df._jdf.queryExecution().toString()), write(self, df, name))[1])
+    erase_customers(wh, spark.createDataFrame([("C1",)], "code string"), (CUSTOMER_EXTRACTS,)).collect()
+    assert len(plans) == 1 and "rebalance" not in plans[0].lower()
+    assert {r.CustomerName for r in wh.read("customer_extracts").collect()} == {"UNK", "Bo"}
