@@ -95,3 +95,16 @@ def test_quarantine_stores_both_sides(spark, sf0001):
     assert 0 < failed.count() == wh.read("sales_actuals_quarantine").count()
     assert passed.count() + failed.count() == read_source(spark, sf0001, "sales_actuals").count()
     assert passed.where(F.size(quality.quarantine_reasons()) > 0).isEmpty()
+
+
+def test_plain_numbers_and_dates_are_read_without_patterns(spark):
+    whole = {"400175": 400175, "-3": -3, "007": 7, "-0": 0, " 5 ": 5, "12.7": 12, "+5": None, "5\n": None, "1e3": None,
+             "2147483648": None, "": None}
+    days = {"29-02-2020": "2020-02-29", "29-02-2021": None, "1 -02-2021": None, "01-01-2021\n": None, "01/01/2021": None}
+    rows = spark.createDataFrame([(t,) for t in [*whole, *days]], "t string")
+    got = {r[0]: r[1:] for r in rows.select("t", P.parse_int("t"), P.parse_day_first_date("t").cast("string")).collect()}
+    assert {t: got[t][0] for t in whole} == whole and {t: got[t][1] for t in days} == days
+    assert "RLIKE" not in rows.select(P.parse_day_first_date("t"))._jdf.queryExecution().analyzed().toString()
+    # The pattern is only the second choice for numbers.
+    plan = rows.select(P.parse_int("t"))._jdf.queryExecution().analyzed().toString()
+    assert "coalesce(" in plan and plan.index("coalesce(") < plan.index("regexp_extract")
