@@ -33,8 +33,12 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every credential replaced by a mark."""
-    found = secrets.find_secrets(docs, into="__secrets")
+    """All documents, with every credential replaced by a mark.
+
+    What was found is stored first. In one pass, each task would keep two Python workers, which hold their memory
+    through the stages that follow.
+    """
+    found = materialize(secrets.find_secrets(docs, into="__secrets"))
     masked = found.withColumn("text", secrets.redact(F.col("text"), F.col("__secrets")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -376,6 +376,12 @@ def test_every_stage_takes_odd_rows(spark, sf0001):
     assert pieces.where("start = 0").count() == docs.count()
 
 
+def test_masking_needs_one_python_worker_per_task(spark, sf0001):
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, ["token = abcdef123", None, "clean"]), sf0001)
+    assert masked._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == ["[secret]", None, "clean"]
+
+
 def test_reports_take_empty_tables(spark):
     assert quality_rules.judge(documents(spark, ["x"]).where("false")).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
